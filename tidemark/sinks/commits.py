@@ -23,6 +23,7 @@ from tidemark.operators.latest import latest_per_key
 from tidemark.spec import ACCOUNTS, TableSpec
 
 COMMIT = "commit"
+SNAPSHOT_MARKER = "_SNAPSHOT"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,11 +68,43 @@ class CommitStore:
         c = self.commits()
         return c[-1] if c else None
 
-    def write(self, df: DataFrame, n: int) -> int:
+    def write(self, df: DataFrame, n: int, snapshot: bool = False) -> int:
         """Write commit ``n`` as a whole (a retry overwrites the same folder)."""
         df.write.mode("overwrite").parquet(self.path(n))
+        if snapshot:
+            self.mark(n, SNAPSHOT_MARKER)
         return n
 
+    def write_many(self, df: DataFrame, commit_col: str = COMMIT) -> list[int]:
+        """Write several commits in one job, one folder per value of ``commit_col``.
+
+        Used to backfill a run of commits at once; each folder is marked
+        committed after the job succeeds.
+        """
+        (
+            df.withColumnRenamed(commit_col, COMMIT)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(COMMIT)
+            .parquet(self.root)
+        )
+        fs, p, jvm = _fs(self.spark, self.root)
+        written = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{COMMIT}="):
+                self.mark(int(name.split("=", 1)[1]), "_SUCCESS")
+                written.append(int(name.split("=", 1)[1]))
+        return sorted(written)
+
+    def mark(self, n: int, marker: str) -> None:
+        fs, p, jvm = _fs(self.spark, f"{self.path(n)}/{marker}")
+        if not fs.exists(p):
+            fs.create(p, True).close()
+
+    def is_snapshot(self, n: int) -> bool:
+        return exists(self.spark, f"{self.path(n)}/{SNAPSHOT_MARKER}")
+
     def read_commit(self, n: int | None = None) -> DataFrame:
         """One commit's own rows (a snapshot commit is the whole table)."""
         n = self.latest() if n is None else n
@@ -80,10 +113,18 @@ class CommitStore:
         return self.spark.read.parquet(self.path(n))
 
     def read_upto(self, n: int | None = None) -> DataFrame:
-        """Rows of all commits ``<= n`` with their ``commit`` number."""
+        """Rows of commits ``<= n`` from the newest snapshot commit on, with their ``commit``.
+
+        Older commits are pruned by directory, so reads stay proportional to
+        the table plus the deltas since the last compaction.
+        """
+        done = [c for c in self.commits() if n is None or c <= n]
+        start = next((c for c in reversed(done) if self.is_snapshot(c)), None)
         df = self.spark.read.option("basePath", self.root).parquet(self.root)
         if n is not None:
             df = df.where(F.col(COMMIT) <= F.lit(int(n)))
+        if start is not None:
+            df = df.where(F.col(COMMIT) >= F.lit(int(start)))
         return df
 
 
@@ -92,3 +133,13 @@ def read_versioned(store: CommitStore, n: int | None = None, spec: TableSpec = A
     rows = store.read_upto(n)
     best = latest_per_key(rows, spec, order=("last_ts", "last_seq", COMMIT)).drop(COMMIT)
     return best if include_deleted else best.where(~F.col("deleted"))
+
+
+def compact(store: CommitStore, spec: TableSpec = ACCOUNTS) -> int:
+    """Write the current versioned table as a new snapshot commit.
+
+    Readers then start from this commit and skip every older delta.
+    """
+    n = store.latest()
+    state = read_versioned(store, n, spec, include_deleted=True)
+    return store.write(state, (n or 0) + 1, snapshot=True)
