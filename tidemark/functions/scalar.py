@@ -62,4 +62,4 @@ def label(value: str, name: str) -> Column:
 def rewrite_location(location: Column | str, old_prefix: str, new_prefix: str) -> Column:
     """Swap a storage URI prefix, e.g. an object-store scheme for HTTP access."""
     c = F.col(location) if isinstance(location, str) else location
-    return F.when(c.startswith(old_prefix), F.concat(F.lit(new_prefix), c.substr(len(old_prefix) + 1))).otherwise(c)
+    return F.when(c.startswith(old_prefix), F.concat(F.lit(new_prefix), c.substr(F.lit(len(old_prefix) + 1), F.length(c)))).otherwise(c)

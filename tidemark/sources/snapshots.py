@@ -92,3 +92,17 @@ def snapshot_diff(
         F.when(has_old, old_row).alias("before"),
         F.when(has_new, new_row).alias("after"),
     )
+
+
+def capture_events(
+    extracts: DataFrame, spec: TableSpec = CONTACTS, snap_col: str = "snap_id", time_col: str = "taken_at"
+) -> DataFrame:
+    """The full capture: ``r`` events of the first extract, then the diffs of every later one.
+
+    Snapshot events carry the first extract's time, diff events the newer
+    extract's time, so ordering by ``ts_ms`` puts the snapshot first.
+    """
+    first_snap = extracts.agg(F.min(snap_col).alias("s")).first()["s"]
+    snap = initial_snapshot(extracts.where(F.col(snap_col) == F.lit(first_snap)), spec, time_col)
+    diff = snapshot_diff(extracts, spec, snap_col, time_col).drop("from_snap", "to_snap")
+    return snap.unionByName(diff)

@@ -67,6 +67,11 @@ CHANGE_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Fixed schema a stream over the landed log declares (directory columns included).
+STREAM_LOG_SCHEMA = T.StructType(
+    [CHANGE_LOG_SCHEMA[c] for c in ("seq", "before", "after", "op", "ts_ms", "year", "month", "day", "hour")]
+)
+
 # Row of the CONTACTS source table (composite key, array and decimal payload).
 CONTACT_ROW = T.StructType(
     [
