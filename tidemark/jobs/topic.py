@@ -57,6 +57,17 @@ def decode_topic(spark: SparkSession, folder: str) -> DataFrame:
     return env.select("partition", "offset", "before", "after", "op", "ts_ms", "record_ts")
 
 
+DECODE_TOPIC_SQL = """
+WITH p AS (SELECT partition, "offset", timestamp, TRY(decode(value)::JSON) AS j FROM topic_records
+           WHERE topic = 'srv7.C__APPSYNC.ACCOUNTS' AND value IS NOT NULL)
+SELECT partition, "offset",
+  json_transform(j->'$.before', '{"ID":"BIGINT","NAME":"VARCHAR","EMAIL":"VARCHAR"}') AS before,
+  json_transform(j->'$.after', '{"ID":"BIGINT","NAME":"VARCHAR","EMAIL":"VARCHAR"}') AS after,
+  j->>'$.op' AS op, CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms, timestamp AS record_ts
+FROM p WHERE json_type(j) = 'OBJECT'
+"""
+
+
 def drop_tombstones(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records without tombstones."""
     return E.drop_tombstones(records(spark, folder))
@@ -178,6 +189,17 @@ def decode_topic_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DECODE_TOPIC_DRIFT_SQL = """
+WITH p AS (SELECT partition, "offset", TRY(decode(value)::JSON) AS j FROM topic_records
+           WHERE topic = 'srv7.C__APPSYNC.CONTACTS' AND value IS NOT NULL),
+i AS (SELECT partition, "offset", CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN j->'$.after' ELSE j->'$.before' END AS img,
+             j->>'$.op' AS op, CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms FROM p WHERE json_type(j) = 'OBJECT')
+SELECT partition, "offset", CAST(img->>'$.ACCOUNT_ID' AS BIGINT) AS account_id, CAST(img->>'$.CONTACT_NO' AS INTEGER) AS contact_no,
+       img->>'$.FULL_NAME' AS full_name, img->>'$.PHONE' AS phone, img->>'$.CHANNEL' AS channel, op, ts_ms
+FROM i
+"""
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per group and topic partition: log end offset, committed offset and the gap."""
     ends = records(spark, folder).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
