@@ -79,7 +79,7 @@ def test_chunked_neighbours_equal_window(spark):
     df = spark.createDataFrame(_skewed_rows(1), "id bigint, seq bigint, ts bigint, op string")
     w = Window.partitionBy("id").orderBy("ts", "seq")
     want = _multiset(df.select("seq", F.lag("op").over(w).alias("p"), F.lead("ts").over(w).alias("n")), ["seq", "p", "n"])
-    for width in (1, 7, 250, 10_000):
+    for width in (None, 1, 7, 250, 10_000):
         got = S.neighbours(df, ["id"], ["ts", "seq"], ["op"], width, prev="_p", next="_n")
         got = got.select("seq", F.col("_p.op").alias("p"), F.col("_n.ts").alias("n"))
         assert _multiset(got, ["seq", "p", "n"]) == want
@@ -89,7 +89,7 @@ def test_chunked_prior_max_equals_window(spark):
     df = spark.createDataFrame(_skewed_rows(2), "id bigint, seq bigint, ts bigint, op string")
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = _multiset(df.select("seq", F.max("ts").over(w).alias("m")), ["seq", "m"])
-    for width in (1, 13, 100_000):
+    for width in (None, 1, 13, 100_000):
         got = S.prior_max(df, ["id"], "seq", "ts", width, name="m")
         assert _multiset(got, ["seq", "m"]) == want
 

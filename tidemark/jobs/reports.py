@@ -108,7 +108,7 @@ ORDER BY changes DESC, id LIMIT 10
 def late_events_report(spark: SparkSession, folder: str, chunk: int | None = None) -> DataFrame:
     """Changes that arrived after a newer change of the same account had arrived."""
     keyed = _keyed(spark, folder).select("seq", "id", "op", "ts_ms")
-    width = chunk or S.chunk_width(keyed, ["id"], "seq")
+    width = chunk if chunk is not None else S.plan_chunks(keyed, ["id"], "seq")
     r = S.prior_max(keyed, ["id"], "seq", "ts_ms", width, name="prior_max_ts")
     late = r.where(F.col("prior_max_ts") > F.col("ts_ms"))
     return late.select("seq", "id", "op", "ts_ms", "prior_max_ts", (F.col("prior_max_ts") - F.col("ts_ms")).alias("delay_ms"))
@@ -136,7 +136,7 @@ FROM change_events GROUP BY seq HAVING COUNT(*) >= 2
 def key_version_history(spark: SparkSession, folder: str, chunk: int | None = None) -> DataFrame:
     """Each account's versions with the interval during which each was current."""
     keyed = _keyed(spark, folder, require_op=True)
-    width = chunk or S.chunk_width(keyed, ["id"], "ts_ms")
+    width = chunk if chunk is not None else S.plan_chunks(keyed, ["id"], "ts_ms")
     r = S.neighbours(keyed, ["id"], ["ts_ms", "seq"], [], width, prev=None, next="_next")
     return r.where(F.col("op").isin("r", "c", "u")).select(
         "id", "seq", "name", "email", "op", F.col("ts_ms").alias("valid_from"), F.col("_next.ts_ms").alias("valid_to")
@@ -153,7 +153,7 @@ SELECT id, seq, name, email, op, ts_ms AS valid_from, valid_to FROM n WHERE op I
 def key_lifecycle_summary(spark: SparkSession, folder: str, chunk: int | None = None) -> DataFrame:
     """Per account: first and last change, counts of changes, updates, deletes, re-creations, and liveness."""
     keyed = _keyed(spark, folder).select("seq", "id", "op", "ts_ms")
-    width = chunk or S.chunk_width(keyed, ["id"], "ts_ms")
+    width = chunk if chunk is not None else S.plan_chunks(keyed, ["id"], "ts_ms")
     r = S.neighbours(keyed, ["id"], ["ts_ms", "seq"], ["op"], width, prev="_prev", next=None)
     last_op = F.max_by(F.col("op"), F.struct("ts_ms", "seq"))
     return r.groupBy("id").agg(

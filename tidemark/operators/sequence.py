@@ -6,6 +6,8 @@ These helpers split each key's ordered rows into chunks of the leading order
 column (``chunk = floor(value / width)``), do the per-row work inside each
 (key, chunk) window, and stitch chunk borders together from a small per-chunk
 summary whose size is the number of chunks, not the number of rows.
+A width of ``None`` means every key is known to fit one task and a plain
+per-key window is used.
 """
 
 from __future__ import annotations
@@ -34,7 +36,21 @@ def chunk_width(
     return max(minimum, span * target_rows // max(hot, 1) or 1)
 
 
-def _with_chunk(rows: DataFrame, column: str, width: int) -> DataFrame:
+def plan_chunks(rows: DataFrame, keys: Sequence[str], column: str, target_rows: int = 1_000_000) -> int | None:
+    """``None`` when every key fits one task (at most ``target_rows`` rows), else a chunk width.
+
+    A plain per-key window is then bounded by ``target_rows`` and skips the
+    chunk bookkeeping; only logs with a hotter key pay for chunking.
+    """
+    hot = rows.groupBy(*keys).count().agg(F.max("count").alias("n")).first()["n"] or 0
+    if hot <= target_rows:
+        return None
+    return chunk_width(rows, keys, column, target_rows)
+
+
+def _with_chunk(rows: DataFrame, column: str, width: int | None) -> DataFrame:
+    if width is None:
+        return rows.withColumn(CHUNK, F.lit(0).cast("bigint"))
     return rows.withColumn(CHUNK, F.floor(F.col(column) / F.lit(int(width))).cast("bigint"))
 
 
@@ -43,7 +59,7 @@ def neighbours(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    width: int,
+    width: int | None,
     prev: str | None = "_prev",
     next: str | None = "_next",
 ) -> DataFrame:
@@ -54,6 +70,14 @@ def neighbours(
     """
     order = list(order)
     rec = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry if c not in order])
+    if width is None:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+        r = rows.withColumn("_rec", rec)
+        if prev:
+            r = r.withColumn(prev, F.lag("_rec").over(w))
+        if next:
+            r = r.withColumn(next, F.lead("_rec").over(w))
+        return r.drop("_rec")
     r = _with_chunk(rows, order[0], width).withColumn("_rec", rec)
     pk = [*keys, CHUNK]
     w_in = Window.partitionBy(*pk).orderBy(*[F.col(c) for c in order])
@@ -79,9 +103,12 @@ def neighbours(
 
 
 def prior_max(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, width: int, name: str = "_prior_max"
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, width: int | None, name: str = "_prior_max"
 ) -> DataFrame:
     """Add the greatest ``value`` among the key's rows that come before, by ``order``."""
+    if width is None:
+        w = Window.partitionBy(*keys).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.max(value).over(w))
     r = _with_chunk(rows, order, width)
     pk = [*keys, CHUNK]
     w_in = Window.partitionBy(*pk).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
