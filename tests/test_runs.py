@@ -111,3 +111,13 @@ def test_approximate_reports_within_bounds(spark, medium):
         for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
             ranks = [i + 1 for i, x in enumerate(v) if x == r[col]]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_batch_cli_reruns_cleanly(spark, small, tmp_path, capsys):
+    from tidemark import cli
+
+    args = ["batch", "--log", f"{small}/change_events.parquet", "--store", str(tmp_path / "s"), "--policy", "upsert"]
+    cli.main(args)
+    cli.main(args)
+    out = capsys.readouterr().out.strip().splitlines()
+    assert out[0].startswith("commit=1 ") and out[1].startswith("commit=None ")
