@@ -32,7 +32,7 @@ def ensure_store(spark, root: str, policy: str, database: str | None) -> B.Repli
     if store.progress.latest() is None:
         store.seed(spark.createDataFrame([], REPLICA_SCHEMAS[policy]), spark.createDataFrame([], PROGRESS_SCHEMA))
     if database:
-        C.ensure_database(spark, database)
+        store.register(database, "replica")
     return store
 
 
@@ -43,7 +43,7 @@ def run_batch(args) -> None:
         spark, read_log(spark, args.log), store, args.table, args.policy, lookback_ms=int(args.lookback_hours * 3_600_000)
     )
     if args.database and args.policy == "delete_insert" and result.commit is not None:
-        C.publish_view(spark, f"{args.database}.{args.table}_view", store.replica.path(result.commit), replace=False)
+        C.publish_view(spark, f"{args.database}.{args.table}_view", store.replica.root, replace=False)
     print(f"commit={result.commit} mark={result.mark} applied={result.applied}")
 
 

@@ -27,7 +27,7 @@ def publish_serving_view(spark: SparkSession, folder: str) -> DataFrame:
     store.write(load(spark, folder, "replica_rows").select("id", "name", "email", "last_updated"), 0, snapshot=True)
     C.ensure_database(spark, DATABASE)
     view = f"{DATABASE}.accounts_view"
-    C.publish_view(spark, view, store.path(store.latest()), replace=True)
+    C.publish_view(spark, view, store.root, replace=True)
     return C.with_location(spark.table(view), STORED_LOCATION, OBJECT_STORE_PREFIX, HTTP_PREFIX)
 
 

@@ -60,6 +60,17 @@ class ReplicaStore:
     def progress_at(self, n: int | None = None) -> DataFrame:
         return self.progress.read_commit(n)
 
+    def register(self, database: str, table: str) -> None:
+        """Create the database and the replica and progress tables in the catalog if absent.
+
+        The tables are external Parquet tables over the commit folders; the
+        ``commit`` column tells commits apart.  Readers wanting the current
+        replica use the serving view or :func:`read_replica`.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, st in ((f"{table}_replica_commits", self.replica), (f"{table}_progress_commits", self.progress)):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{st.root}'")
+
 
 def collapse_stored(stored: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """Stored replica rows as upsert state: one row per key, ``deleted`` false.

@@ -106,3 +106,25 @@ def capture_events(
     snap = initial_snapshot(extracts.where(F.col(snap_col) == F.lit(first_snap)), spec, time_col)
     diff = snapshot_diff(extracts, spec, snap_col, time_col).drop("from_snap", "to_snap")
     return snap.unionByName(diff)
+
+
+def read_source_table(
+    spark,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    fetch_size: int = 100_000,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a source table over JDBC in ``partitions`` parallel key ranges.
+
+    Each task reads one range of ``partition_column`` with ``fetch_size``
+    rows per round trip, so a large table is extracted in parallel rather
+    than by one connection.  Feed the result to :func:`initial_snapshot` or,
+    for a later extract, to :func:`snapshot_diff`.
+    """
+    props = {"fetchsize": str(int(fetch_size)), **(properties or {})}
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(lower), upperBound=int(upper), numPartitions=int(partitions), properties=props)

@@ -114,12 +114,8 @@ def run_until_stopped(query: StreamingQuery) -> None:
         raise
 
 
-def serving_view_sql(name: str, target_root: str) -> str:
-    """A view that always shows the newest snapshot commit of a strict-merge target."""
-    src = f"parquet.`{target_root}`"
-    return f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT (commit) FROM {src} WHERE commit = (SELECT MAX(commit) FROM {src})"
-
-
 def publish_stream_view(spark: SparkSession, name: str, target_root: str) -> None:
-    """Replace the serving view once, at stream start."""
-    spark.sql(serving_view_sql(name, target_root))
+    """Replace the serving view once, at stream start; it follows the newest commit."""
+    from tidemark.plans.catalog import publish_view
+
+    publish_view(spark, name, target_root, replace=True)
