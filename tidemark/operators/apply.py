@@ -129,7 +129,7 @@ def strict_merge(
 
 def upsert(
     stored: DataFrame,
-    changes: DataFrame,
+    changes: DataFrame | None,
     spec: TableSpec = ACCOUNTS,
     stored_stamp: str | None = "last_updated",
 ) -> DataFrame:
@@ -137,7 +137,8 @@ def upsert(
 
     ``stored`` has the key, payload, ``last_ts``, ``last_seq`` and optionally
     ``deleted`` and a write stamp; duplicates of a key are allowed.
-    ``changes`` are flat changes (any number per key, repeats allowed).  Per
+    ``changes`` are flat changes (any number per key, repeats allowed; None
+    collapses the stored rows alone).  Per
     key the greatest ``(version ts, version seq)`` wins, nulls lowest; on a
     tie the stored row stays, then the most recently written stored row.
     Output: key, payload, ``last_ts``, ``last_seq``, ``deleted``.
@@ -154,6 +155,9 @@ def upsert(
         F.lit(1).alias("_stored"),
         (F.col(stored_stamp) if stored_stamp and stored_stamp in stored.columns else F.lit(None).cast("timestamp")).alias("_stamp"),
     )
+    if changes is None:
+        best = latest_per_key(s, spec, order=("_v_ts", "_v_seq", "_stored", "_stamp"))
+        return best.select(*keys, *payload, F.col("_v_ts").alias("last_ts"), F.col("_v_seq").alias("last_seq"), "deleted")
     c = changes.select(
         *keys,
         *payload,

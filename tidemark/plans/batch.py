@@ -78,7 +78,7 @@ def collapse_stored(stored: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
     Duplicate keys keep the row with the greatest (last_ts, last_seq,
     last_updated), nulls lowest.
     """
-    return A.upsert(stored, stored.limit(0).select(*spec.columns, F.lit("u").alias("op"), F.lit(0).cast("bigint").alias("ts_ms"), F.lit(0).cast("bigint").alias("seq")), spec)
+    return A.upsert(stored, None, spec)
 
 
 def increment(

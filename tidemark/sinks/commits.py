@@ -135,11 +135,21 @@ def read_versioned(store: CommitStore, n: int | None = None, spec: TableSpec = A
     return best if include_deleted else best.where(~F.col("deleted"))
 
 
-def compact(store: CommitStore, spec: TableSpec = ACCOUNTS) -> int:
-    """Write the current versioned table as a new snapshot commit.
+def read_newest_rows(store: CommitStore, n: int | None = None, spec: TableSpec = ACCOUNTS) -> DataFrame:
+    """A table kept as per-key updates: the row from the newest commit per key."""
+    return latest_per_key(store.read_upto(n), spec, order=(COMMIT,)).drop(COMMIT)
+
+
+def compact(store: CommitStore, spec: TableSpec = ACCOUNTS, by_version: bool = True) -> int:
+    """Write the table as of the newest commit as a new snapshot commit.
 
     Readers then start from this commit and skip every older delta.
+    ``by_version`` picks the upsert reading (newest version per key);
+    otherwise the newest emitted row per key is kept.
     """
     n = store.latest()
-    state = read_versioned(store, n, spec, include_deleted=True)
+    if by_version:
+        state = read_versioned(store, n, spec, include_deleted=True)
+    else:
+        state = read_newest_rows(store, n, spec)
     return store.write(state, (n or 0) + 1, snapshot=True)

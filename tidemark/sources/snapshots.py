@@ -28,6 +28,7 @@ def initial_snapshot(rows: DataFrame, spec: TableSpec = CONTACTS, time_col: str
         epoch_millis(time_col).alias("ts_ms"),
         after.alias("after"),
     )
+    # a null image of the same struct type as ``after``
     return out.withColumn("before", F.when(F.lit(False), F.col("after"))).select(
         *spec.key, "op", "ts_ms", "before", "after"
     )

@@ -111,7 +111,7 @@ def compact(records: DataFrame) -> DataFrame:
 def partition_counts(records: DataFrame) -> DataFrame:
     """Per topic partition: records, tombstones, unparsable values, offset and time ranges."""
     text = F.col("value").cast("string")
-    invalid = F.col("value").isNotNull() & ~(F.expr("is_valid_utf8(value)") & is_json_object(text))
+    invalid = F.col("value").isNotNull() & ~(F.is_valid_utf8(F.col("value")) & is_json_object(text))
     return records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),

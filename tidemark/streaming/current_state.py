@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
-from tidemark.sinks.commits import COMMIT, CommitStore
+from tidemark.sinks.commits import CommitStore, read_newest_rows
 from tidemark.spec import ACCOUNTS, TableSpec
 
 LIVE_OPS = ("c", "u")
@@ -59,9 +59,12 @@ def current_state_stream(
 
 
 def read_current(store: CommitStore, spec: TableSpec = ACCOUNTS) -> DataFrame:
-    """The stored current-state table: the newest emitted row per key."""
-    rows = store.read_upto()
-    return L.latest_per_key(rows, spec, order=(COMMIT,)).drop(COMMIT)
+    """The stored current-state table: the newest emitted row per key.
+
+    ``compact(store, by_version=False)`` folds the updates into one snapshot
+    commit so later reads skip them.
+    """
+    return read_newest_rows(store, None, spec)
 
 
 def live_rows(current: DataFrame, ops=LIVE_OPS) -> DataFrame:
