@@ -16,7 +16,7 @@ def _store(spark, folder, policy):
     store = B.ReplicaStore(spark, new_work_dir(spark, "t-" + policy))
     stored = load(spark, folder, "replica_rows")
     seed = stored.select("id", "name", "email") if policy == "delete_insert" else B.collapse_stored(stored)
-    store.seed(seed, load(spark, folder, "load_progress"))
+    store.seed(seed, load(spark, folder, "load_progress"), keyed=policy == "delete_insert")
     return store
 
 

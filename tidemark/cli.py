@@ -30,7 +30,8 @@ def ensure_store(spark, root: str, policy: str, database: str | None) -> B.Repli
     """Create the replica and progress tables (commit 0, empty) and the database if absent."""
     store = B.ReplicaStore(spark, root)
     if store.progress.latest() is None:
-        store.seed(spark.createDataFrame([], REPLICA_SCHEMAS[policy]), spark.createDataFrame([], PROGRESS_SCHEMA))
+        replica = spark.createDataFrame([], REPLICA_SCHEMAS[policy])
+        store.seed(replica, spark.createDataFrame([], PROGRESS_SCHEMA), keyed=policy != "upsert")
     if database:
         store.register(database, "replica")
     return store

@@ -9,7 +9,7 @@ from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
 from tidemark.plans import catalog as C
 from tidemark.session import new_work_dir
-from tidemark.sinks.commits import CommitStore
+from tidemark.sinks.commits import CommitStore, as_keyed_rows
 from tidemark.spec import ACCOUNTS
 from tidemark.tables import load
 
@@ -24,7 +24,7 @@ HTTP_PREFIX = "http://objstore:9000/acct-lake/"
 def publish_serving_view(spark: SparkSession, folder: str) -> DataFrame:
     """A pass-through view over the replica's newest commit, with its location rewritten for HTTP."""
     store = CommitStore(spark, new_work_dir(spark, "serving"))
-    store.write(load(spark, folder, "replica_rows").select("id", "name", "email", "last_updated"), 0, snapshot=True)
+    store.write(as_keyed_rows(load(spark, folder, "replica_rows").select("id", "name", "email", "last_updated")), 0, snapshot=True)
     C.ensure_database(spark, DATABASE)
     view = f"{DATABASE}.accounts_view"
     C.publish_view(spark, view, store.root, replace=True)

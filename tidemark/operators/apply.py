@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
+from tidemark.session import plain_unions
 from tidemark.spec import ACCOUNTS, TableSpec
 
 _BATCH = "_batch"
@@ -48,6 +49,7 @@ def delete_by_keys(target: DataFrame, latest: DataFrame, spec: TableSpec = ACCOU
 
 def append_changes(target: DataFrame, latest: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """Target rows plus one row per key whose latest change is ``c`` or ``u``."""
+    plain_unions(target.sparkSession)
     cols = list(spec.columns)
     added = latest.where(F.col("op").isin("c", "u")).select(*cols)
     return target.select(*cols).unionByName(added)
@@ -63,6 +65,7 @@ def delete_insert(
     rows appended by ``c``/``u`` winners from that batch on survive.  Target
     rows survive only for keys that never saw ``d`` or ``u``.
     """
+    plain_unions(target.sparkSession)
     keys = _keys(spec)
     w = _batches(winners, batch_col)
     per_key = Window.partitionBy(*keys)
@@ -92,6 +95,7 @@ def strict_merge(
     values are those of the last such write, stored rows survive only when
     no ``d`` was seen, and rows written by the merge carry ``now``.
     """
+    plain_unions(target.sparkSession)
     keys = _keys(spec)
     now = now if now is not None else F.current_timestamp()
     payload = list(spec.payload)

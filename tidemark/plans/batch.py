@@ -11,7 +11,7 @@ and writes nothing.
 Policies (see ``tidemark.operators.apply``):
 
 * ``delete_insert`` keeps the classic delete-then-insert result, including
-  its duplicates; each commit is a full snapshot of the replica.
+  its duplicates; each commit holds the complete rows of the keys it changed.
 * ``upsert`` writes only the run's winners as a delta commit; the replica at
   a commit is the newest version per key over the commits up to it.
 """
@@ -29,7 +29,7 @@ from tidemark.operators import apply as A
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
 from tidemark.operators import watermark as WM
-from tidemark.sinks.commits import CommitStore, read_versioned
+from tidemark.sinks.commits import CommitStore, as_keyed_rows, keyed_delta, read_keyed, read_versioned
 from tidemark.spec import ACCOUNTS, TableSpec
 
 PROGRESS_COLUMNS = ("table_name", "last_ts", "updated_at")
@@ -51,10 +51,10 @@ class ReplicaStore:
         self.replica = CommitStore(spark, f"{self.root}/replica")
         self.progress = CommitStore(spark, f"{self.root}/progress")
 
-    def seed(self, replica: DataFrame, progress: DataFrame) -> None:
+    def seed(self, replica: DataFrame, progress: DataFrame, keyed: bool = False) -> None:
         """Commit 0 of both tables, if the store is new."""
         if self.progress.latest() is None:
-            self.replica.write(replica, 0, snapshot=True)
+            self.replica.write(as_keyed_rows(replica) if keyed else replica, 0, snapshot=True)
             self.progress.write(progress.select(*PROGRESS_COLUMNS), 0, snapshot=True)
 
     def progress_at(self, n: int | None = None) -> DataFrame:
@@ -125,8 +125,9 @@ def replicate_batch(
     seen = Observation(f"inc-{uuid.uuid4().hex[:8]}")
     winners = L.latest_per_key(inc, spec).observe(seen, F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("keys"))
     if policy == "delete_insert":
-        new_rows = A.delete_insert(store.replica.read_commit(n), winners, spec)
-        store.replica.write(new_rows, n + 1, snapshot=True)
+        touched = winners.where(F.col("op").isin("c", "u", "d")).select(*spec.key)
+        current = read_keyed(store.replica, n, spec, only_keys=touched)
+        store.replica.write(keyed_delta(A.delete_insert(current, winners, spec), touched, spec), n + 1)
     else:
         delta = winners.select(
             *spec.columns, F.col("ts_ms").alias("last_ts"), F.col("seq").alias("last_seq"), (F.col("op") == "d").alias("deleted")
@@ -143,7 +144,7 @@ def replicate_batch(
 def read_replica(store: ReplicaStore, policy: str, commit: int | None = None, include_deleted: bool = False) -> DataFrame:
     """The replica at a commit (default: newest committed)."""
     if policy == "delete_insert":
-        return store.replica.read_commit(commit)
+        return read_keyed(store.replica, commit)
     return read_versioned(store.replica, commit, include_deleted=include_deleted)
 
 

@@ -20,6 +20,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -35,6 +36,18 @@ def build_session(master: str | None = None, app: str = "tidemark", conf: dict |
     return spark
 
 
+def plain_unions(spark: SparkSession) -> None:
+    """Keep unions from reporting their children's hash partitioning.
+
+    With that optimisation on, a union of two inputs both hash-partitioned
+    on the key can fail at run time ("Can't zip RDDs with unequal numbers of
+    partitions") when adaptive execution coalesces the two inputs to
+    different partition counts.  The apply operators union such inputs
+    (kept rows and inserted rows), so they switch it off for their session.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir``.
 

@@ -5,18 +5,23 @@ write.  A commit counts once its ``_SUCCESS`` marker exists.  A run always
 derives commit ``n`` from commit ``n - 1`` and overwrites ``commit=<n>`` as a
 whole, so a retry rewrites the same output instead of applying twice.
 
-Two kinds of commit share the layout:
-
-* snapshot commits hold the whole table (the delete-then-insert and strict
-  merge policies, whose results depend on row multiplicity);
-* delta commits hold only a run's per-key winners (the upsert policy); the
-  table at commit ``n`` is the latest version per key over commits ``<= n``,
-  read with partition pruning on ``commit``.
+Snapshot commits hold the whole table; readers start from the newest
+snapshot at or below the commit they read (directory pruning on ``commit``)
+and every later commit is a delta.  Two kinds of delta:
+
+* versioned deltas (the upsert policy) hold a run's per-key winners with
+  their version; the table is the newest version per key;
+* keyed deltas (the delete-then-insert and strict-merge policies, whose
+  results depend on row multiplicity) hold, for every key a run touched, the
+  key's complete set of rows, or one marker row when none is left; the table
+  is, per key, the rows of the newest commit holding that key.
+
+Either way a run writes in proportion to what it changed, not to the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
@@ -24,6 +29,7 @@ from tidemark.spec import ACCOUNTS, TableSpec
 
 COMMIT = "commit"
 SNAPSHOT_MARKER = "_SNAPSHOT"
+PRESENT = "_present"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -135,21 +141,57 @@ def read_versioned(store: CommitStore, n: int | None = None, spec: TableSpec = A
     return best if include_deleted else best.where(~F.col("deleted"))
 
 
+def as_keyed_rows(rows: DataFrame) -> DataFrame:
+    """Rows of a snapshot commit of a keyed table (all present)."""
+    return rows.withColumn(PRESENT, F.lit(True))
+
+
+def keyed_delta(after: DataFrame, touched: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
+    """A keyed delta: the touched keys' rows after a change, and a marker for each key left empty."""
+    from tidemark.session import plain_unions
+
+    plain_unions(after.sparkSession)
+    keys = list(spec.key)
+    gone = touched.select(*keys).join(after.select(*keys), keys, "left_anti").distinct()
+    markers = gone.withColumn(PRESENT, F.lit(False))
+    return as_keyed_rows(after).unionByName(markers, allowMissingColumns=True)
+
+
+def read_keyed(
+    store: CommitStore, n: int | None = None, spec: TableSpec = ACCOUNTS, only_keys: DataFrame | None = None
+) -> DataFrame:
+    """A keyed table at commit ``n``: per key, the rows of the newest commit holding the key.
+
+    ``only_keys`` restricts the read to some keys before any shuffle (a
+    semi-join that Spark broadcasts when the key set is small), which is how
+    a run reads just the rows it is about to change.
+    """
+    keys = list(spec.key)
+    rows = store.read_upto(n)
+    if only_keys is not None:
+        rows = rows.join(only_keys.select(*keys), keys, "left_semi")
+    newest = rows.withColumn("_newest", F.max(COMMIT).over(Window.partitionBy(*keys)))
+    return newest.where((F.col(COMMIT) == F.col("_newest")) & F.col(PRESENT)).drop("_newest", COMMIT, PRESENT)
+
+
 def read_newest_rows(store: CommitStore, n: int | None = None, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """A table kept as per-key updates: the row from the newest commit per key."""
     return latest_per_key(store.read_upto(n), spec, order=(COMMIT,)).drop(COMMIT)
 
 
-def compact(store: CommitStore, spec: TableSpec = ACCOUNTS, by_version: bool = True) -> int:
+def compact(store: CommitStore, spec: TableSpec = ACCOUNTS, kind: str = "versioned") -> int:
     """Write the table as of the newest commit as a new snapshot commit.
 
     Readers then start from this commit and skip every older delta.
-    ``by_version`` picks the upsert reading (newest version per key);
-    otherwise the newest emitted row per key is kept.
+    ``kind`` is how the store is read: ``versioned`` (upsert),
+    ``keyed`` (delete-then-insert, strict merge) or ``newest_row``
+    (per-key update streams).
     """
     n = store.latest()
-    if by_version:
+    if kind == "versioned":
         state = read_versioned(store, n, spec, include_deleted=True)
+    elif kind == "keyed":
+        state = as_keyed_rows(read_keyed(store, n, spec))
     else:
         state = read_newest_rows(store, n, spec)
     return store.write(state, (n or 0) + 1, snapshot=True)

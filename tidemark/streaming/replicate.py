@@ -7,8 +7,9 @@ micro-batch is applied in ``foreachBatch`` and written as commit
 
 * ``strict_merge``: the classic conditional merge.  Landing hours inside a
   micro-batch are applied in ascending order, so the result is the same as
-  one merge per landing hour whatever the trigger size.  Each commit is a
-  full snapshot derived from the newest commit before it.
+  one merge per landing hour whatever the trigger size.  Each commit holds
+  the complete rows of the keys the micro-batch touched, derived from the
+  commits before it; only those keys' rows are read.
 * ``upsert``: each commit holds the batch's per-key winners only; readers
   take the newest version per key, so batching, order and redelivery do not
   change the result.
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import apply as A
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
-from tidemark.sinks.commits import CommitStore
+from tidemark.sinks.commits import CommitStore, keyed_delta, read_keyed
 from tidemark.spec import ACCOUNTS, TableSpec
 
 def hour_key():
@@ -37,12 +38,16 @@ def hour_key():
     return (F.col("year") * 1_000_000 + F.col("month") * 10_000 + F.col("day") * 100 + F.col("hour")).cast("bigint")
 
 
-def merge_batch(batch: DataFrame, target: DataFrame, spec: TableSpec = ACCOUNTS, now=None) -> DataFrame:
-    """Strict-merge one micro-batch of envelopes into ``target``, landing hour by landing hour."""
+def hourly_winners(batch: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
+    """Per landing hour and key, the winning ``c``/``u``/``d`` change (field-by-field images)."""
     flat = E.flatten(batch, spec, "coalesce", keep=("year", "month", "day", "hour")).withColumn("_hour", hour_key())
     flat = E.only_ops(E.drop_invalid(flat, spec, require_op=True), ("c", "u", "d"))
-    winners = L.latest_per_key(flat, spec, partition_extra=("_hour",))
-    return A.strict_merge(target, winners, spec, batch_col="_hour", now=now)
+    return L.latest_per_key(flat, spec, partition_extra=("_hour",))
+
+
+def merge_batch(batch: DataFrame, target: DataFrame, spec: TableSpec = ACCOUNTS, now=None) -> DataFrame:
+    """Strict-merge one micro-batch of envelopes into ``target``, landing hour by landing hour."""
+    return A.strict_merge(target, hourly_winners(batch, spec), spec, batch_col="_hour", now=now)
 
 
 def upsert_delta(batch: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
@@ -72,10 +77,13 @@ def batch_writer(target_root: str, policy: str, spec: TableSpec = ACCOUNTS):
             store.write(upsert_delta(batch, spec), n)
         elif policy == "strict_merge":
             prev = _previous(store, n)
-            target = store.read_commit(prev) if prev is not None else None
-            if target is None:
+            if prev is None:
                 raise FileNotFoundError(f"strict merge needs a seeded commit 0 under {target_root}")
-            store.write(merge_batch(batch, target, spec), n, snapshot=True)
+            winners = hourly_winners(batch, spec)
+            touched = winners.select(*spec.key)
+            current = read_keyed(store, prev, spec, only_keys=touched)
+            after = A.strict_merge(current, winners, spec, batch_col="_hour")
+            store.write(keyed_delta(after, touched, spec), n)
         else:
             raise ValueError(f"unknown policy {policy!r}")
 
