@@ -43,6 +43,9 @@ def store_updates(target_root: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def current_state_stream(
     envelopes: DataFrame,
     target_root: str,
@@ -50,8 +53,18 @@ def current_state_stream(
     spec: TableSpec = ACCOUNTS,
     trigger: str | None = "10 seconds",
     available_now: bool = False,
+    rocksdb: bool = True,
 ) -> StreamingQuery:
-    """Start the stateful current-state aggregation, storing every update."""
+    """Start the stateful current-state aggregation, storing every update.
+
+    ``rocksdb`` keeps the per-key state in RocksDB on local disk (with
+    changelog checkpoints) instead of executor memory, so the state can
+    grow past memory.  The provider is fixed by the first run of a
+    checkpoint.
+    """
+    if rocksdb:
+        envelopes.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        envelopes.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     agg = current_state(envelopes, spec)
     writer = agg.writeStream.outputMode("update").foreachBatch(store_updates(target_root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
