@@ -121,3 +121,20 @@ def test_batch_cli_reruns_cleanly(spark, small, tmp_path, capsys):
     cli.main(args)
     out = capsys.readouterr().out.strip().splitlines()
     assert out[0].startswith("commit=1 ") and out[1].startswith("commit=None ")
+
+
+def test_ensure_table_and_stage(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tidemark.plans import catalog as C
+
+    C.ensure_database(spark, "seeded")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    # made-up seed rows
+    rows = [(1001, "Ann"), (1002, "Bo")]
+    assert C.ensure_table(spark, "seeded.people", schema, str(tmp_path / "people"), rows)
+    assert not C.ensure_table(spark, "seeded.people", schema, str(tmp_path / "people"), rows)
+    staged = C.stage(spark.table("seeded.people").where("id > 1001"), "later_people")
+    assert [r["name"] for r in spark.sql("SELECT name FROM later_people").collect()] == ["Bo"]
+    assert staged.count() == 1
+    assert C.table_location(spark, "seeded.people").endswith("people")
