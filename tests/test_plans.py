@@ -29,3 +29,17 @@ def test_no_python_in_core_jobs(spark, small):
     for df in (changes.state_as_of(spark, small), replication.merge_strict(spark, small), reports.late_events_report(spark, small)):
         p = plan(df)
         assert "PythonUDF" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from tidemark.operators.sizing import broadcast_if_small, local_if_small
+
+    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, 100), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(big.select("k"), 100), "k"))
+        assert "BroadcastHashJoin" in plan(big.join(local_if_small(small.groupBy("k").count(), 100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

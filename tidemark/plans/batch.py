@@ -29,6 +29,7 @@ from tidemark.operators import apply as A
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
 from tidemark.operators import watermark as WM
+from tidemark.operators.sizing import broadcast_if_small, local_if_small
 from tidemark.sinks.commits import CommitStore, as_keyed_rows, keyed_delta, read_keyed, read_versioned
 from tidemark.spec import ACCOUNTS, TableSpec
 
@@ -126,7 +127,7 @@ def replicate_batch(
     winners = L.latest_per_key(inc, spec).observe(seen, F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("keys"))
     if policy == "delete_insert":
         touched = winners.where(F.col("op").isin("c", "u", "d")).select(*spec.key)
-        current = read_keyed(store.replica, n, spec, only_keys=touched)
+        current = read_keyed(store.replica, n, spec, only_keys=broadcast_if_small(touched))
         store.replica.write(keyed_delta(A.delete_insert(current, winners, spec), touched, spec), n + 1)
     else:
         delta = winners.select(
@@ -170,6 +171,7 @@ def hourly_runs(
         F.greatest(F.lit(int(mark)).cast("bigint"), F.coalesce(F.max("_hour_max").over(before), F.lit(int(mark)).cast("bigint"))).alias("_mark_before"),
         F.greatest(F.lit(int(mark)).cast("bigint"), F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, 0))).alias("_mark_after"),
     )
+    marks = local_if_small(marks)
     taken = rows.join(marks.select("_hour", "_mark_before"), "_hour").where(F.col("ts_ms") > F.col("_mark_before"))
     winners = L.latest_per_key(taken, spec, partition_extra=("_hour",))
     return A.delete_insert(target, winners, spec, batch_col="_hour"), marks

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import epoch_millis
+from tidemark.operators.sizing import local_if_small
 from tidemark.spec import CONTACTS, TableSpec
 
 
@@ -55,7 +56,7 @@ def snapshot_diff(
     every column give no event.
     """
     keys = list(spec.key)
-    pairs = extract_pairs(extracts, snap_col, time_col).where(F.col("_next_snap").isNotNull())
+    pairs = local_if_small(extract_pairs(extracts, snap_col, time_col).where(F.col("_next_snap").isNotNull()))
     older = extracts.join(pairs, snap_col).select(
         F.col(snap_col).alias("from_snap"),
         F.col("_next_snap").alias("to_snap"),

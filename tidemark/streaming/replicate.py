@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import apply as A
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
+from tidemark.operators.sizing import broadcast_if_small
 from tidemark.sinks.commits import CommitStore, keyed_delta, read_keyed
 from tidemark.spec import ACCOUNTS, TableSpec
 
@@ -81,7 +82,7 @@ def batch_writer(target_root: str, policy: str, spec: TableSpec = ACCOUNTS):
                 raise FileNotFoundError(f"strict merge needs a seeded commit 0 under {target_root}")
             winners = hourly_winners(batch, spec)
             touched = winners.select(*spec.key)
-            current = read_keyed(store, prev, spec, only_keys=touched)
+            current = read_keyed(store, prev, spec, only_keys=broadcast_if_small(touched))
             after = A.strict_merge(current, winners, spec, batch_col="_hour")
             store.write(keyed_delta(after, touched, spec), n)
         else:
