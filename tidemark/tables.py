@@ -10,5 +10,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    All times in this library are UTC (landing hours, change days, epoch
+    conversions), so the session time zone is pinned to UTC here.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(folder, name))
