@@ -22,7 +22,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import apply as A
@@ -91,13 +92,9 @@ def increment(
 
 
 def _progress_update(progress: DataFrame, table: str, mark: int) -> DataFrame:
-    spark = progress.sparkSession
-    new = spark.createDataFrame([(mark,)], "last_ts bigint")
-    others = progress.where(~F.col("table_name").eqNullSafe(F.lit(table))).select(*PROGRESS_COLUMNS)
-    mine = WM.upsert_watermark(progress.limit(0), table, new).select(
-        "table_name", "last_ts", F.current_timestamp().alias("updated_at")
-    )
-    return others.unionByName(mine)
+    """Progress rows with ``table``'s rows replaced by one row holding ``mark``, stamped now."""
+    new = progress.sparkSession.createDataFrame([(mark,)], "last_ts bigint")
+    return WM.upsert_watermark(progress, table, new, stamp="updated_at")
 
 
 def replicate_batch(
@@ -123,22 +120,25 @@ def replicate_batch(
     if inc.isEmpty():
         return RunResult(None, mark, False)
 
-    seen = Observation(f"inc-{uuid.uuid4().hex[:8]}")
-    winners = L.latest_per_key(inc, spec).observe(seen, F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("keys"))
-    if policy == "delete_insert":
-        touched = winners.where(F.col("op").isin("c", "u", "d")).select(*spec.key)
-        current = read_keyed(store.replica, n, spec, only_keys=broadcast_if_small(touched))
-        store.replica.write(keyed_delta(A.delete_insert(current, winners, spec), touched, spec), n + 1)
-    else:
-        delta = winners.select(
-            *spec.columns, F.col("ts_ms").alias("last_ts"), F.col("seq").alias("last_seq"), (F.col("op") == "d").alias("deleted")
-        )
-        store.replica.write(delta, n + 1)
-    got = seen.get
-    new_mark = max(mark, int(got["max_ts"])) if got.get("max_ts") is not None else mark
+    # the run's winners feed the mark, the key check and the write: compute them once
+    winners = L.latest_per_key(inc, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        got = winners.agg(F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("keys")).first()
+        if policy == "delete_insert":
+            touched = winners.where(F.col("op").isin("c", "u", "d")).select(*spec.key)
+            current = read_keyed(store.replica, n, spec, only_keys=broadcast_if_small(touched))
+            store.replica.write(keyed_delta(A.delete_insert(current, winners, spec), touched, spec), n + 1)
+        else:
+            delta = winners.select(
+                *spec.columns, F.col("ts_ms").alias("last_ts"), F.col("seq").alias("last_seq"), (F.col("op") == "d").alias("deleted")
+            )
+            store.replica.write(delta, n + 1)
+    finally:
+        winners.unpersist()
+    new_mark = max(mark, int(got["max_ts"])) if got["max_ts"] is not None else mark
     store.progress.write(_progress_update(progress, table, new_mark), n + 1, snapshot=True)
     if observations is not None:
-        observations["winners"] = got
+        observations["winners"] = got.asDict()
     return RunResult(n + 1, new_mark, True)
 
 
