@@ -117,17 +117,18 @@ def replicate_batch(
         inc = increment(log, mark, spec, "row", lookback_ms, require_op=True)
     else:
         raise ValueError(f"unknown policy {policy!r}")
-    if inc.isEmpty():
-        return RunResult(None, mark, False)
-
     # the run's winners feed the mark, the key check and the write: compute them once
     winners = L.latest_per_key(inc, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         got = winners.agg(F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("keys")).first()
+        if got["keys"] == 0:
+            return RunResult(None, mark, False)
         if policy == "delete_insert":
             touched = winners.where(F.col("op").isin("c", "u", "d")).select(*spec.key)
             current = read_keyed(store.replica, n, spec, only_keys=broadcast_if_small(touched))
-            store.replica.write(keyed_delta(A.delete_insert(current, winners, spec), touched, spec), n + 1)
+            emptied = winners.where(F.col("op") == "d").select(*spec.key)
+            after = A.delete_insert(current, winners, spec)
+            store.replica.write(keyed_delta(after, touched, spec, emptied=emptied), n + 1)
         else:
             delta = winners.select(
                 *spec.columns, F.col("ts_ms").alias("last_ts"), F.col("seq").alias("last_seq"), (F.col("op") == "d").alias("deleted")

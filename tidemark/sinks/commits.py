@@ -146,13 +146,23 @@ def as_keyed_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PRESENT, F.lit(True))
 
 
-def keyed_delta(after: DataFrame, touched: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
-    """A keyed delta: the touched keys' rows after a change, and a marker for each key left empty."""
+def keyed_delta(
+    after: DataFrame, touched: DataFrame, spec: TableSpec = ACCOUNTS, emptied: DataFrame | None = None
+) -> DataFrame:
+    """A keyed delta: the touched keys' rows after a change, and a marker for each key left empty.
+
+    ``emptied`` lists the keys left without rows when the caller knows them
+    (for example keys whose last change is a delete); otherwise they are
+    found as touched keys missing from ``after``.
+    """
     from tidemark.session import plain_unions
 
     plain_unions(after.sparkSession)
     keys = list(spec.key)
-    gone = touched.select(*keys).join(after.select(*keys), keys, "left_anti").distinct()
+    if emptied is not None:
+        gone = emptied.select(*keys)
+    else:
+        gone = touched.select(*keys).join(after.select(*keys), keys, "left_anti").distinct()
     markers = gone.withColumn(PRESENT, F.lit(False))
     return as_keyed_rows(after).unionByName(markers, allowMissingColumns=True)
 

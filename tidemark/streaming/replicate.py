@@ -84,7 +84,10 @@ def batch_writer(target_root: str, policy: str, spec: TableSpec = ACCOUNTS):
             touched = winners.select(*spec.key)
             current = read_keyed(store, prev, spec, only_keys=broadcast_if_small(touched))
             after = A.strict_merge(current, winners, spec, batch_col="_hour")
-            store.write(keyed_delta(after, touched, spec), n)
+            # a key ends with no rows exactly when its last change in the micro-batch is a delete
+            last = winners.groupBy(*spec.key).agg(F.max_by("op", "_hour").alias("_last_op"))
+            emptied = last.where(F.col("_last_op") == "d")
+            store.write(keyed_delta(after, touched, spec, emptied=emptied), n)
         else:
             raise ValueError(f"unknown policy {policy!r}")
 
