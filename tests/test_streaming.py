@@ -68,3 +68,24 @@ def test_current_state_stream(spark, tmp_path):
     current = CS.read_current(CommitStore(spark, str(target)))
     assert {r["id"]: (r["name"], r["last_op"], r["last_ts"]) for r in current.collect()} == EXPECTED_BY_OFFSET
     assert {r["id"] for r in CS.deleted_rows(current).collect()} == {1002}
+
+
+def test_strict_merge_replayed_batch_rewrites_same_commit(spark, tmp_path):
+    src, target, ck = tmp_path / "log", tmp_path / "replica", tmp_path / "ck"
+    store = CommitStore(spark, str(target))
+    store.write(as_keyed_rows(spark.createDataFrame([], "id bigint, name string, email string, last_updated timestamp")), 0, snapshot=True)
+    land(spark, src, [0, 1, 2, 3])
+    run(spark, src, target, ck, "strict_merge")
+    # the last micro-batch wrote its commit, then the run stopped before the checkpoint commit
+    commits = ck / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    (commits / str(last)).unlink()
+    crc = commits / f".{last}.crc"
+    if crc.exists():
+        crc.unlink()
+    run(spark, src, target, ck, "strict_merge")
+    got = defaultdict(list)
+    for r in read_keyed(store).collect():
+        got[r["id"]].append(r["name"])
+    assert dict(got) == EXPECTED_STRICT
+    assert len(store.commits()) == 5
