@@ -79,3 +79,21 @@ def test_upsert_ignores_batching_and_redelivery(spark):
         part = changes.where(F.col("seq").isin(seqs))
         state = spark.createDataFrame(A.upsert(state, part).collect(), state.schema)
     assert sorted(state.collect()) == once
+
+
+def test_batch_run_equals_as_of_state_without_cutoff(spark):
+    from tidemark.session import new_work_dir
+
+    log = golden_log(spark)
+    store = B.ReplicaStore(spark, new_work_dir(spark, "golden-batch"))
+    store.seed(
+        spark.createDataFrame([], "id bigint, name string, email string, last_ts bigint, last_seq bigint, deleted boolean"),
+        spark.createDataFrame([], "table_name string, last_ts bigint, updated_at timestamp"),
+    )
+    result = B.replicate_batch(spark, log, store, policy="upsert")
+    assert result.mark == 3500
+    batch = names(B.read_replica(store, "upsert"))
+    changes = E.flatten(E.before(log, 10**15), ACCOUNTS)
+    latest = L.latest_per_key(changes.where(F.col("id").isNotNull() & F.col("op").isNotNull()), ACCOUNTS)
+    as_of = names(latest.where(F.col("op").isin("r", "c", "u")))
+    assert batch == as_of == EXPECTED_UPSERT
