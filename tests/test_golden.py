@@ -91,7 +91,7 @@ def test_batch_run_equals_as_of_state_without_cutoff(spark):
         spark.createDataFrame([], "table_name string, last_ts bigint, updated_at timestamp"),
     )
     result = B.replicate_batch(spark, log, store, policy="upsert")
-    assert result.mark == 3500
+    assert result.mark == 3300  # greatest change time among keyed changes with an operation
     batch = names(B.read_replica(store, "upsert"))
     changes = E.flatten(E.before(log, 10**15), ACCOUNTS)
     latest = L.latest_per_key(changes.where(F.col("id").isNotNull() & F.col("op").isNotNull()), ACCOUNTS)
