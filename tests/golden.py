@@ -38,9 +38,11 @@ def golden_log(spark: SparkSession) -> DataFrame:
     """The events as a landed log; batch ``b`` landed in hour ``b`` of 2026-03-01."""
     import datetime as dt
 
+    def img(r):
+        return None if r is None else (r[0], r[1], None)
+
     rows = []
     for batch, seq, op, ts, before, after in EVENTS:
-        img = lambda r: None if r is None else (r[0], r[1], None)
         rows.append((seq, img(before), img(after), op, ts, dt.datetime(2026, 3, 1, batch, tzinfo=dt.timezone.utc), 2026, 3, 1, batch))
     return spark.createDataFrame(rows, CHANGE_LOG_SCHEMA)
 
