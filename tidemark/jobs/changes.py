@@ -227,6 +227,7 @@ def ordered_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """First ``n`` replica rows in key order, numbered from 1."""
     order = [F.col("id").asc(), F.col("last_updated").asc(), F.col("name").asc_nulls_first()]
     top = load(spark, folder, "replica_rows").orderBy(*order).limit(n)
+    # numbering runs on the n rows left after the top-n, not on the table
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "id", "name", "email")
 
 

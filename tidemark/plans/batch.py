@@ -166,6 +166,7 @@ def hourly_runs(
     rows = E.flatten(log, spec, "coalesce", keep=("year", "month", "day", "hour"))
     rows = E.drop_invalid(rows, spec, require_op=False).withColumn("_hour", hour_key)
     per_hour = rows.groupBy("_hour").agg(F.max("ts_ms").alias("_hour_max"))
+    # one row per landing hour: an unpartitioned running maximum over it is small
     before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_hour.select(
         "_hour",

@@ -38,6 +38,7 @@ def initial_snapshot(rows: DataFrame, spec: TableSpec = CONTACTS, time_col: str
 def extract_pairs(extracts: DataFrame, snap_col: str = "snap_id", time_col: str = "taken_at") -> DataFrame:
     """Consecutive extracts: ``snap_id, next_snap, next_taken_at`` (one row per extract)."""
     per_snap = extracts.groupBy(snap_col).agg(F.max(time_col).alias("_taken"))
+    # one row per extract, so an unpartitioned window over it is small
     w = Window.orderBy(snap_col)
     return per_snap.select(
         F.col(snap_col),
