@@ -138,3 +138,18 @@ def test_ensure_table_and_stage(spark, tmp_path):
     assert [r["name"] for r in spark.sql("SELECT name FROM later_people").collect()] == ["Bo"]
     assert staged.count() == 1
     assert C.table_location(spark, "seeded.people").endswith("people")
+
+
+def test_compaction_keeps_results_and_later_runs(spark, small):
+    log = load(spark, small, "change_events")
+    for policy in ("delete_insert", "upsert"):
+        early = log.where(F.col("day") <= 20)
+        plain, compacted = _store(spark, small, policy), _store(spark, small, policy)
+        for store in (plain, compacted):
+            B.replicate_batch(spark, early, store, policy=policy)
+        n = compacted.compact(policy)
+        assert n == 2 and compacted.replica.is_snapshot(n) and compacted.deltas_since_snapshot() == 0
+        assert spark_rows(B.read_replica(compacted, policy, include_deleted=True)) == spark_rows(B.read_replica(plain, policy, include_deleted=True))
+        for store in (plain, compacted):
+            B.replicate_batch(spark, log, store, policy=policy)
+        assert spark_rows(B.read_replica(compacted, policy, include_deleted=True)) == spark_rows(B.read_replica(plain, policy, include_deleted=True))

@@ -45,6 +45,8 @@ def run_batch(args) -> None:
     )
     if args.database and args.policy == "delete_insert" and result.commit is not None:
         C.publish_view(spark, f"{args.database}.{args.table}_view", store.replica.root, replace=False)
+    if args.compact_every and result.applied and store.deltas_since_snapshot() >= args.compact_every:
+        store.compact(args.policy)
     print(f"commit={result.commit} mark={result.mark} applied={result.applied}")
 
 
@@ -78,6 +80,7 @@ def main(argv=None) -> None:
     b.add_argument("--policy", choices=["delete_insert", "upsert"], default="upsert")
     b.add_argument("--lookback-hours", type=float, default=0.0)
     b.add_argument("--database", default=None)
+    b.add_argument("--compact-every", type=int, default=0, help="fold deltas into a snapshot after this many runs")
     b.set_defaults(func=run_batch)
     s = sub.add_parser("stream", help="continuous apply until stopped")
     s.add_argument("--log", required=True)

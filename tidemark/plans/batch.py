@@ -62,6 +62,30 @@ class ReplicaStore:
     def progress_at(self, n: int | None = None) -> DataFrame:
         return self.progress.read_commit(n)
 
+    def deltas_since_snapshot(self) -> int:
+        """Commits written after the newest snapshot commit."""
+        done = self.replica.commits()
+        snaps = [c for c in done if self.replica.is_snapshot(c)]
+        return len([c for c in done if not snaps or c > snaps[-1]])
+
+    def compact(self, policy: str) -> int:
+        """Fold the replica's deltas into a snapshot commit, keeping both tables in step.
+
+        Writes replica commit ``n + 1`` as the table at ``n`` and progress
+        commit ``n + 1`` equal to progress ``n``; readers then skip older
+        deltas.  A crash between the two writes is repaired by the next run,
+        which rewrites replica ``n + 1`` from progress ``n``.
+        """
+        n = self.progress.latest()
+        kind = "keyed" if policy == "delete_insert" else "versioned"
+        if kind == "keyed":
+            state = as_keyed_rows(read_keyed(self.replica, n))
+        else:
+            state = read_versioned(self.replica, n, include_deleted=True)
+        self.replica.write(state, n + 1, snapshot=True)
+        self.progress.write(self.progress_at(n), n + 1, snapshot=True)
+        return n + 1
+
     def register(self, database: str, table: str) -> None:
         """Create the database and the replica and progress tables in the catalog if absent.
 
