@@ -43,3 +43,21 @@ def test_broadcast_only_below_the_bound(spark):
         assert "BroadcastHashJoin" in plan(big.join(local_if_small(small.groupBy("k").count(), 100), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_no_cross_joins_and_partial_aggregation(spark, small):
+    from tidemark.jobs import topic
+
+    jobs = [
+        changes.latest_by_offset(spark, small),
+        replication.merge_strict(spark, small),
+        replication.replica_reconciliation(spark, small),
+        reports.key_lifecycle_summary(spark, small),
+        topic.consumer_lag(spark, small),
+        topic.compact_topic(spark, small),
+    ]
+    for df in jobs:
+        p = plan(df)
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    p = plan(changes.latest_by_offset(spark, small))
+    assert p.count("SortAggregate") + p.count("HashAggregate") + p.count("ObjectHashAggregate") >= 2
