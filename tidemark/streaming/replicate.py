@@ -23,6 +23,7 @@ micro-batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,14 +81,18 @@ def batch_writer(target_root: str, policy: str, spec: TableSpec = ACCOUNTS):
             prev = _previous(store, n)
             if prev is None:
                 raise FileNotFoundError(f"strict merge needs a seeded commit 0 under {target_root}")
-            winners = hourly_winners(batch, spec)
-            touched = winners.select(*spec.key)
-            current = read_keyed(store, prev, spec, only_keys=broadcast_if_small(touched))
-            after = A.strict_merge(current, winners, spec, batch_col="_hour")
-            # a key ends with no rows exactly when its last change in the micro-batch is a delete
-            last = winners.groupBy(*spec.key).agg(F.max_by("op", "_hour").alias("_last_op"))
-            emptied = last.where(F.col("_last_op") == "d")
-            store.write(keyed_delta(after, touched, spec, emptied=emptied), n)
+            # the winners feed the key check, the merge and the emptied keys: compute them once
+            winners = hourly_winners(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                touched = winners.select(*spec.key)
+                current = read_keyed(store, prev, spec, only_keys=broadcast_if_small(touched))
+                after = A.strict_merge(current, winners, spec, batch_col="_hour")
+                # a key ends with no rows exactly when its last change in the micro-batch is a delete
+                last = winners.groupBy(*spec.key).agg(F.max_by("op", "_hour").alias("_last_op"))
+                emptied = last.where(F.col("_last_op") == "d")
+                store.write(keyed_delta(after, touched, spec, emptied=emptied), n)
+            finally:
+                winners.unpersist()
         else:
             raise ValueError(f"unknown policy {policy!r}")
 
