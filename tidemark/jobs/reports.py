@@ -198,3 +198,27 @@ FROM change_events, w
 WHERE ts_ms <= w.last_ts AND record_ts > w.updated_at
   AND CASE WHEN after IS NOT NULL THEN after.ID ELSE before.ID END IS NOT NULL
 """
+
+
+def replica_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of the replica's write stamp: rows, versioned rows and apply delay.
+
+    The apply delay of a row is its write time minus the change time of the
+    change that wrote it; legacy rows without a version only count in
+    ``rows``.  A growing delay means the apply jobs fall behind capture.
+    """
+    rep = load(spark, folder, "replica_rows")
+    delay = epoch_millis("last_updated") - F.col("last_ts")
+    return rep.groupBy(F.date_format("last_updated", "yyyy-MM-dd").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("last_ts").alias("versioned_rows"),
+        F.max(delay).alias("max_delay_ms"),
+        F.avg(delay).alias("avg_delay_ms"),
+    )
+
+
+REPLICA_FRESHNESS_SQL = """
+SELECT strftime(last_updated, '%Y-%m-%d') AS day, COUNT(*) AS rows, COUNT(last_ts) AS versioned_rows,
+       MAX(epoch_us(last_updated) // 1000 - last_ts) AS max_delay_ms, AVG(epoch_us(last_updated) // 1000 - last_ts) AS avg_delay_ms
+FROM replica_rows GROUP BY 1
+"""
