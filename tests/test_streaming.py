@@ -89,3 +89,16 @@ def test_strict_merge_replayed_batch_rewrites_same_commit(spark, tmp_path):
         got[r["id"]].append(r["name"])
     assert dict(got) == EXPECTED_STRICT
     assert len(store.commits()) == 5
+
+
+def test_stream_cli_applies_and_resumes(spark, tmp_path):
+    from tidemark import cli
+
+    src, store, ck = tmp_path / "log", tmp_path / "store", tmp_path / "ck"
+    land(spark, src, [0, 1])
+    args = ["stream", "--log", str(src), "--store", str(store), "--checkpoint", str(ck), "--policy", "upsert", "--max-files", "1", "--available-now"]
+    cli.main(args)
+    land(spark, src, [2, 3])
+    cli.main(args)
+    state = read_versioned(CommitStore(spark, str(store / "replica")), include_deleted=True)
+    assert {r["id"]: r["name"] for r in state.where("not deleted").collect()} == EXPECTED_UPSERT
