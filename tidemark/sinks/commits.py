@@ -118,6 +118,13 @@ class CommitStore:
             raise FileNotFoundError(f"no commit under {self.root}")
         return self.spark.read.parquet(self.path(n))
 
+    def only_snapshot(self, n: int | None = None) -> int | None:
+        """The commit number when the table at ``n`` is one snapshot commit with no delta after it."""
+        done = [c for c in self.commits() if n is None or c <= n]
+        if done and self.is_snapshot(done[-1]):
+            return done[-1]
+        return None
+
     def read_upto(self, n: int | None = None) -> DataFrame:
         """Rows of commits ``<= n`` from the newest snapshot commit on, with their ``commit``.
 
@@ -136,6 +143,11 @@ class CommitStore:
 
 def read_versioned(store: CommitStore, n: int | None = None, spec: TableSpec = ACCOUNTS, include_deleted: bool = False) -> DataFrame:
     """The upsert-maintained table at commit ``n``: latest version per key over commits ``<= n``."""
+    single = store.only_snapshot(n)
+    if single is not None:
+        # a snapshot holds one row per key already
+        best = store.read_commit(single)
+        return best if include_deleted else best.where(~F.col("deleted"))
     rows = store.read_upto(n)
     best = latest_per_key(rows, spec, order=("last_ts", "last_seq", COMMIT)).drop(COMMIT)
     return best if include_deleted else best.where(~F.col("deleted"))
@@ -177,6 +189,12 @@ def read_keyed(
     a run reads just the rows it is about to change.
     """
     keys = list(spec.key)
+    single = store.only_snapshot(n)
+    if single is not None:
+        rows = store.read_commit(single)
+        if only_keys is not None:
+            rows = rows.join(only_keys.select(*keys), keys, "left_semi")
+        return rows.where(F.col(PRESENT)).drop(PRESENT)
     rows = store.read_upto(n)
     if only_keys is not None:
         rows = rows.join(only_keys.select(*keys), keys, "left_semi")
