@@ -22,10 +22,12 @@ def shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
     """Whole slots of each source in a cycle, at least one, that add up to the cycle (longer if it has too few)."""
     cycle = max(cycle, len(weights))
     total = sum(weights.values())
-    exact = {s: w / total * (cycle - len(weights)) for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: cycle - sum(out.values())]:
-        out[s] += 1
+    out = {s: max(1, int(w / total * cycle)) for s, w in weights.items()}
+    while (rest := cycle - sum(out.values())) != 0:
+        # the source furthest below its weight gains a slot, or the one furthest above it loses one
+        gap = {s: weights[s] / total * cycle - n for s, n in out.items() if rest > 0 or n > 1}
+        chosen = max(gap, key=lambda s: (gap[s], s)) if rest > 0 else min(gap, key=lambda s: (gap[s], s))
+        out[chosen] += 1 if rest > 0 else -1
     return out
 
 

@@ -63,18 +63,27 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def measures() -> dict[str, Column]:
-    """What the rules may set thresholds on, from the columns of ``text_statistics``; empty texts measure 0."""
+    """What the rules may set thresholds on, from the columns of ``text_statistics``; empty texts measure 0.
+
+    None grows with the length of a text alone; so vocabulary compares the
+    logarithms of distinct words and words, not their numbers.
+    """
     n_words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return {
         "symbols_per_word": F.col("n_symbols") / n_words,
         "capital_share": F.col("n_capitals") / chars,
         "word_length": F.col("word_chars") / n_words,
         "repeat_share": F.col("n_repeat_words") / n_words,
-        "distinct_share": F.col("n_distinct_words") / n_words,
+        "vocabulary": F.ln(F.greatest("n_distinct_words", F.lit(1))) / F.ln(F.greatest("n_words", F.lit(2))),
         "dup_lines_per_word": F.col("n_dup_lines") / n_words,
     }
 
 
+def fails_limits() -> Column:
+    """Under 20 words, or over 30 % of the words in repeated runs."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
 @dataclass(frozen=True)
 class Condition:
     """``measure >= threshold``, or below it."""
@@ -158,10 +167,14 @@ def verdict(rules: list[list[Condition]]) -> Column:
 
 
 def learn_from(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[list[Condition]]:
-    """Rules from the statistics of at most ``sample_rows`` labelled documents, chosen by hash of the id."""
+    """Rules from the statistics of at most ``sample_rows`` labelled documents, chosen by hash of the id.
+
+    Those that fail the fixed limits are left out, as no rule need catch them.
+    """
     chosen = labels.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("doc_id", "quality")
     stats = text_statistics(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
-    rows = stats.select("doc_id", *[c.alias(name) for name, c in measures().items()]).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    rows = stats.select("doc_id", fails_limits().alias("failed"), *[c.alias(name) for name, c in measures().items()]).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    rows = [r for r in rows if not r["failed"]]
     if not rows:
         return []
     return learn_rules({name: np.array([r[name] for r in rows]) for name in measures()}, np.array([r["quality"] == 0 for r in rows]))
@@ -170,11 +183,9 @@ def learn_from(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
 def judge(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
     """Statistics of every document, whether it fails the fixed limits, the rule that rejects it, and whether it is kept.
 
-    The fixed limits are under 20 words, or over 30 % of the words in
-    repeated runs; so null and empty texts fail them.
+    Null and empty texts fail the fixed limits.
     """
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = text_statistics(docs).withColumn("base_failed", failed).withColumn("rule", verdict(rules))
+    judged = text_statistics(docs).withColumn("base_failed", fails_limits()).withColumn("rule", verdict(rules))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
