@@ -39,7 +39,7 @@ def test_upsert_policy(spark):
     state = A.upsert(stored, changes, ACCOUNTS)
     assert names(A.visible(state)) == EXPECTED_UPSERT
     deleted = {r["id"] for r in state.where("deleted").collect()}
-    assert deleted == {1002}
+    assert deleted == {412}
 
 
 def test_strict_merge_by_landing_hour(spark):
@@ -65,8 +65,8 @@ def test_latest_by_offset_and_views(spark):
     current = CS.current_state(golden_log(spark))
     got = {r["id"]: (r["name"], r["last_op"], r["last_ts"]) for r in current.collect()}
     assert got == EXPECTED_BY_OFFSET
-    assert {r["id"] for r in CS.live_rows(current).collect()} == {1001, 1003, 1005, 1006, 1007}
-    assert {r["id"] for r in CS.deleted_rows(current).collect()} == {1002}
+    assert {r["id"] for r in CS.live_rows(current).collect()} == {411, 413, 415, 416, 417}
+    assert {r["id"] for r in CS.deleted_rows(current).collect()} == {412}
 
 
 def test_upsert_ignores_batching_and_redelivery(spark):

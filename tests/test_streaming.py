@@ -44,7 +44,7 @@ def test_upsert_stream_with_restart(spark, tmp_path):
     run(spark, src, target, ck, "upsert")
     state = read_versioned(CommitStore(spark, str(target)), include_deleted=True)
     assert {r["id"]: r["name"] for r in state.where("not deleted").collect()} == EXPECTED_UPSERT
-    assert {r["id"] for r in state.where("deleted").collect()} == {1002}
+    assert {r["id"] for r in state.where("deleted").collect()} == {412}
 
 
 def test_strict_merge_stream(spark, tmp_path):
@@ -67,7 +67,7 @@ def test_current_state_stream(spark, tmp_path):
     q.awaitTermination()
     current = CS.read_current(CommitStore(spark, str(target)))
     assert {r["id"]: (r["name"], r["last_op"], r["last_ts"]) for r in current.collect()} == EXPECTED_BY_OFFSET
-    assert {r["id"] for r in CS.deleted_rows(current).collect()} == {1002}
+    assert {r["id"] for r in CS.deleted_rows(current).collect()} == {412}
 
 
 def test_strict_merge_replayed_batch_rewrites_same_commit(spark, tmp_path):

@@ -3,10 +3,10 @@
 from tidemark.functions.scalar import (
     epoch_millis,
     hour_dirs,
-    is_json_object,
+    is_json,
     label,
     relative_cutoff_ms,
     rewrite_location,
 )
 
-__all__ = ["epoch_millis", "hour_dirs", "is_json_object", "label", "relative_cutoff_ms", "rewrite_location"]
+__all__ = ["epoch_millis", "hour_dirs", "is_json", "label", "relative_cutoff_ms", "rewrite_location"]

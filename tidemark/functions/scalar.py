@@ -49,9 +49,14 @@ def relative_cutoff_col(interval: str) -> Column:
     return F.expr(f"unix_timestamp(current_timestamp() - INTERVAL {interval}) * 1000")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (false for null or junk)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+def is_json(value: Column) -> Column:
+    """True when a text or its bytes are one JSON value in valid UTF-8, with nothing after it; false for null.
+
+    Wrapped in brackets, such a value is an array of one element.  Single
+    quotes pass, as Spark's parser takes them.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), value.cast("string"), F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(value) & one, F.lit(False))
 
 
 def label(value: str, name: str) -> Column:

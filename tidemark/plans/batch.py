@@ -12,7 +12,7 @@ Policies (see ``tidemark.operators.apply``):
 
 * ``delete_insert`` keeps the classic delete-then-insert result, including
   its duplicates; each commit holds the complete rows of the keys it changed.
-* ``upsert`` writes only the run's winners as a delta commit; the replica at
+* ``upsert`` writes only the winners that beat the stored version of their key; the replica at
   a commit is the newest version per key over the commits up to it.
 """
 
@@ -52,6 +52,7 @@ class ReplicaStore:
         self.root = root.rstrip("/")
         self.replica = CommitStore(spark, f"{self.root}/replica")
         self.progress = CommitStore(spark, f"{self.root}/progress")
+        self.tables: list[str] = []
 
     def seed(self, replica: DataFrame, progress: DataFrame, keyed: bool = False) -> None:
         """Commit 0 of both tables, if the store is new."""
@@ -96,6 +97,13 @@ class ReplicaStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name, st in ((f"{table}_replica_commits", self.replica), (f"{table}_progress_commits", self.progress)):
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{st.root}'")
+            self.tables.append(f"`{database}`.`{name}`")
+        self.sync_catalog()
+
+    def sync_catalog(self) -> None:
+        """Let the registered tables see every commit folder."""
+        for name in self.tables:
+            self.spark.catalog.recoverPartitions(name)
 
 
 def collapse_stored(stored: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
@@ -154,14 +162,21 @@ def replicate_batch(
             after = A.delete_insert(current, winners, spec)
             store.replica.write(keyed_delta(after, touched, spec, emptied=emptied), n + 1)
         else:
-            delta = winners.select(
+            stored = read_versioned(store.replica, n, spec, include_deleted=True)
+            stored = stored.join(broadcast_if_small(winners.select(*spec.key)), list(spec.key), "left_semi")
+            stored = stored.select(*spec.key, F.struct("last_ts", "last_seq").alias("_stored"))
+            newer = F.coalesce(F.struct("ts_ms", "seq") > F.col("_stored"), F.lit(True))
+            delta = winners.join(stored, list(spec.key), "left").where(newer).select(
                 *spec.columns, F.col("ts_ms").alias("last_ts"), F.col("seq").alias("last_seq"), (F.col("op") == "d").alias("deleted")
             )
+            if got["max_ts"] <= mark and delta.isEmpty():
+                return RunResult(None, mark, False)
             store.replica.write(delta, n + 1)
     finally:
         winners.unpersist()
     new_mark = max(mark, int(got["max_ts"])) if got["max_ts"] is not None else mark
     store.progress.write(_progress_update(progress, table, new_mark), n + 1, snapshot=True)
+    store.sync_catalog()
     if observations is not None:
         observations["winners"] = got.asDict()
     return RunResult(n + 1, new_mark, True)

@@ -21,7 +21,7 @@ Either way a run writes in proportion to what it changed, not to the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
@@ -57,6 +57,30 @@ def list_commits(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def first_stream_commit(spark: SparkSession, root: str, checkpoint: str) -> int:
+    """Number from which a stream's commits count: above all commits there when its checkpoint was new.
+
+    The number is written into the checkpoint folder once, so a redelivered
+    micro-batch always rewrites its own commit.
+    """
+    fs, p, jvm = _fs(spark, f"{checkpoint.rstrip('/')}/first_commit")
+    if not fs.exists(p):
+        done = list_commits(spark, root)
+        out = fs.create(p, True)
+        out.writeLong(done[-1] + 1 if done else 1)
+        out.close()
+    stored = fs.open(p)
+    try:
+        return int(stored.readLong())
+    finally:
+        stored.close()
+
+
+def stream_commit(first: int, batch_id: int) -> int:
+    """Commit number of a micro-batch; the number after it is left free for a compaction."""
+    return first + 2 * int(batch_id)
+
+
 class CommitStore:
     """A table stored as numbered commit folders under one root."""
 
@@ -87,21 +111,13 @@ class CommitStore:
         Used to backfill a run of commits at once; each folder is marked
         committed after the job succeeds.
         """
-        (
-            df.withColumnRenamed(commit_col, COMMIT)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COMMIT)
-            .parquet(self.root)
-        )
-        fs, p, jvm = _fs(self.spark, self.root)
-        written = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(f"{COMMIT}="):
-                self.mark(int(name.split("=", 1)[1]), "_SUCCESS")
-                written.append(int(name.split("=", 1)[1]))
-        return sorted(written)
+        written = Observation()
+        df = df.withColumnRenamed(commit_col, COMMIT).observe(written, F.collect_set(COMMIT).alias("commits"))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(COMMIT).parquet(self.root)
+        commits = sorted(map(int, written.get["commits"]))
+        for n in commits:
+            self.mark(n, "_SUCCESS")
+        return commits
 
     def mark(self, n: int, marker: str) -> None:
         fs, p, jvm = _fs(self.spark, f"{self.path(n)}/{marker}")
@@ -128,27 +144,28 @@ class CommitStore:
     def read_upto(self, n: int | None = None) -> DataFrame:
         """Rows of commits ``<= n`` from the newest snapshot commit on, with their ``commit``.
 
-        Older commits are pruned by directory, so reads stay proportional to
-        the table plus the deltas since the last compaction.
+        Only the folders of finished commits are read, so reads stay
+        proportional to the table plus the deltas since the last compaction,
+        and a commit that is still being written is never seen.
         """
         done = [c for c in self.commits() if n is None or c <= n]
-        start = next((c for c in reversed(done) if self.is_snapshot(c)), None)
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
-        if n is not None:
-            df = df.where(F.col(COMMIT) <= F.lit(int(n)))
-        if start is not None:
-            df = df.where(F.col(COMMIT) >= F.lit(int(start)))
-        return df
+        if not done:
+            raise FileNotFoundError(f"no commit under {self.root}")
+        start = next((c for c in reversed(done) if self.is_snapshot(c)), done[0])
+        return self.spark.read.option("basePath", self.root).parquet(*[self.path(c) for c in done if c >= start])
 
 
 def read_versioned(store: CommitStore, n: int | None = None, spec: TableSpec = ACCOUNTS, include_deleted: bool = False) -> DataFrame:
-    """The upsert-maintained table at commit ``n``: latest version per key over commits ``<= n``."""
+    """The upsert-maintained table at commit ``n``: latest version per key over commits ``<= n``.
+
+    Of equal versions the one stored first stays.
+    """
     single = store.only_snapshot(n)
     if single is not None:
         # a snapshot holds one row per key already
         best = store.read_commit(single)
         return best if include_deleted else best.where(~F.col("deleted"))
-    rows = store.read_upto(n)
+    rows = store.read_upto(n).withColumn(COMMIT, -F.col(COMMIT))
     best = latest_per_key(rows, spec, order=("last_ts", "last_seq", COMMIT)).drop(COMMIT)
     return best if include_deleted else best.where(~F.col("deleted"))
 
@@ -207,6 +224,16 @@ def read_newest_rows(store: CommitStore, n: int | None = None, spec: TableSpec =
     return latest_per_key(store.read_upto(n), spec, order=(COMMIT,)).drop(COMMIT)
 
 
+def compact_after(store: CommitStore, every: int | None, spec: TableSpec, kind: str) -> None:
+    """Compact once ``every`` commits have followed the newest snapshot; never with ``every`` unset."""
+    if not every:
+        return
+    done = store.commits()
+    newest = next((c for c in reversed(done) if store.is_snapshot(c)), -1)
+    if sum(c > newest for c in done) >= every:
+        compact(store, spec, kind)
+
+
 def compact(store: CommitStore, spec: TableSpec = ACCOUNTS, kind: str = "versioned") -> int:
     """Write the table as of the newest commit as a new snapshot commit.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.scalar import is_json_object
+from tidemark.functions.scalar import is_json
 from tidemark.spec import ACCOUNT_IMAGE
 
 SOURCE_INFO = T.StructType(
@@ -44,8 +44,8 @@ def value_text(records: DataFrame) -> DataFrame:
 
 
 def split_parsable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsable, quarantine): non-tombstone records whose value is / is not a JSON object."""
-    r = value_text(records.where(F.col("value").isNotNull())).withColumn("_ok", is_json_object(F.col("_text")))
+    """(parsable, quarantine): non-tombstone records whose value is / is not valid JSON."""
+    r = value_text(records.where(F.col("value").isNotNull())).withColumn("_ok", is_json(F.col("value")))
     good = r.where(F.col("_ok")).drop("_ok")
     bad = r.where(~F.col("_ok")).select("topic", "partition", "offset", "timestamp", "value")
     return good, bad
@@ -110,8 +110,7 @@ def compact(records: DataFrame) -> DataFrame:
 
 def partition_counts(records: DataFrame) -> DataFrame:
     """Per topic partition: records, tombstones, unparsable values, offset and time ranges."""
-    text = F.col("value").cast("string")
-    invalid = F.col("value").isNotNull() & ~(F.is_valid_utf8(F.col("value")) & is_json_object(text))
+    invalid = F.col("value").isNotNull() & ~is_json(F.col("value"))
     return records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),

@@ -7,7 +7,7 @@ Its state holds one entry per key for the life of the stream; use the
 RocksDB state store provider when keys do not fit in memory.
 
 In update mode every micro-batch emits the new state of the keys it
-touched.  ``store_updates`` appends them as commit ``batch_id + 1``;
+touched.  ``store_updates`` appends them as a commit;
 ``read_current`` takes the newest emitted row per key.  Live and deleted
 rows are filters of that stored table, so a key whose last operation stops
 matching disappears from them (a filter on the update stream itself would
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
-from tidemark.sinks.commits import CommitStore, read_newest_rows
+from tidemark.sinks.commits import CommitStore, compact_after, first_stream_commit, read_newest_rows, stream_commit
 from tidemark.spec import ACCOUNTS, TableSpec
 
 LIVE_OPS = ("c", "u")
@@ -34,11 +34,13 @@ def current_state(envelopes: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame
     return L.latest_by_offset(E.drop_invalid(flat, spec, require_op=False), spec)
 
 
-def store_updates(target_root: str):
+def store_updates(target_root: str, spec: TableSpec = ACCOUNTS, first: int = 1, compact_every: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        CommitStore(batch.sparkSession, target_root).write(batch, int(batch_id) + 1)
+        store = CommitStore(batch.sparkSession, target_root)
+        store.write(batch, stream_commit(first, batch_id))
+        compact_after(store, compact_every, spec, "newest_row")
 
     return write
 
@@ -54,6 +56,7 @@ def current_state_stream(
     trigger: str | None = "10 seconds",
     available_now: bool = False,
     rocksdb: bool = True,
+    compact_every: int | None = 360,
 ) -> StreamingQuery:
     """Start the stateful current-state aggregation, storing every update.
 
@@ -65,8 +68,9 @@ def current_state_stream(
     if rocksdb:
         envelopes.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         envelopes.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    first = first_stream_commit(envelopes.sparkSession, target_root, checkpoint)
     agg = current_state(envelopes, spec)
-    writer = agg.writeStream.outputMode("update").foreachBatch(store_updates(target_root)).option("checkpointLocation", checkpoint)
+    writer = agg.writeStream.outputMode("update").foreachBatch(store_updates(target_root, spec, first, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
@@ -74,8 +78,7 @@ def current_state_stream(
 def read_current(store: CommitStore, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """The stored current-state table: the newest emitted row per key.
 
-    ``compact(store, by_version=False)`` folds the updates into one snapshot
-    commit so later reads skip them.
+    The stream itself folds its updates into a snapshot now and then.
     """
     return read_newest_rows(store, None, spec)
 

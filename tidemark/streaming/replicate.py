@@ -2,8 +2,9 @@
 
 The source is the file stream over the landed log (``stream_log``), read
 with a fixed schema and a cap on new files per micro-batch.  Each
-micro-batch is applied in ``foreachBatch`` and written as commit
-``batch_id + 1`` of the target's :class:`CommitStore`:
+micro-batch is applied in ``foreachBatch`` and written as a commit of the
+target's :class:`CommitStore`, numbered from above the commits that were
+there when the checkpoint was new:
 
 * ``strict_merge``: the classic conditional merge.  Landing hours inside a
   micro-batch are applied in ascending order, so the result is the same as
@@ -23,6 +24,8 @@ micro-batch.
 
 from __future__ import annotations
 
+import signal
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ from tidemark.operators import apply as A
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
 from tidemark.operators.sizing import broadcast_if_small
-from tidemark.sinks.commits import CommitStore, keyed_delta, read_keyed
+from tidemark.sinks.commits import CommitStore, compact_after, first_stream_commit, keyed_delta, read_keyed, stream_commit
 from tidemark.spec import ACCOUNTS, TableSpec
 
 def hour_key():
@@ -66,15 +69,15 @@ def _previous(store: CommitStore, n: int) -> int | None:
     return done[-1] if done else None
 
 
-def batch_writer(target_root: str, policy: str, spec: TableSpec = ACCOUNTS):
-    """The ``foreachBatch`` function for a policy; writes commit ``batch_id + 1``."""
+def batch_writer(target_root: str, policy: str, spec: TableSpec = ACCOUNTS, first: int = 1, compact_every: int | None = None):
+    """The ``foreachBatch`` function for a policy; ``first`` is the commit number of micro-batch 0."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
         store = CommitStore(spark, target_root)
-        n = int(batch_id) + 1
+        n = stream_commit(first, batch_id)
         if policy == "upsert":
             store.write(upsert_delta(batch, spec), n)
         elif policy == "strict_merge":
@@ -95,6 +98,7 @@ def batch_writer(target_root: str, policy: str, spec: TableSpec = ACCOUNTS):
                 winners.unpersist()
         else:
             raise ValueError(f"unknown policy {policy!r}")
+        compact_after(store, compact_every, spec, "versioned" if policy == "upsert" else "keyed")
 
     return apply
 
@@ -108,9 +112,15 @@ def replicate_stream(
     available_now: bool = False,
     spec: TableSpec = ACCOUNTS,
     name: str | None = None,
+    compact_every: int | None = 360,
 ) -> StreamingQuery:
-    """Start continuous apply of envelope stream ``stream`` into ``target_root``."""
-    writer = stream.writeStream.foreachBatch(batch_writer(target_root, policy, spec)).option("checkpointLocation", checkpoint)
+    """Start continuous apply of envelope stream ``stream`` into ``target_root``.
+
+    After ``compact_every`` commits the stream folds them into a snapshot, so
+    readers never rank more than that many deltas.
+    """
+    first = first_stream_commit(stream.sparkSession, target_root, checkpoint)
+    writer = stream.writeStream.foreachBatch(batch_writer(target_root, policy, spec, first, compact_every)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -121,14 +131,15 @@ def replicate_stream(
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
-    """Block until the query ends; stop it cleanly on interrupt or error."""
+    """Block until the query ends; stop it cleanly on an interrupt, a termination signal or an error."""
+    before = signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
         query.awaitTermination()
     except KeyboardInterrupt:
+        pass  # a requested stop is a normal end
+    finally:
+        signal.signal(signal.SIGTERM, before)
         query.stop()
-    except Exception:
-        query.stop()
-        raise
 
 
 def publish_stream_view(spark: SparkSession, name: str, target_root: str) -> None:
