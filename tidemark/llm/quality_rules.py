@@ -46,12 +46,13 @@ def _count(text: Column, characters: str) -> Column:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts of each text: words, their characters, symbols, repeated lines and words, capitals, distinct words.
 
-    ``docs`` has ``doc_id`` and ``text``; a null text counts as empty.
+    ``docs`` has ``doc_id`` and ``text``; a null text counts as empty.  The
+    counts come out of a generator, which Spark does not push filters on them
+    through; pushed filters would count every text again.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tokens", words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.regexp_replace(x, r"^[\x20\x09-\x0D]+", "")) > 0)
-    return texts.select(
-        "doc_id",
+    counts = F.struct(
         F.size("tokens").cast("bigint").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("bigint").alias("word_chars"),
         _count(F.col("text"), r"[#*$%&|<>]").alias("n_symbols"),
@@ -60,6 +61,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         _count(F.col("text"), r"\p{Lu}").alias("n_capitals"),
         F.size(F.array_distinct("tokens")).cast("bigint").alias("n_distinct_words"),
     )
+    return texts.select("doc_id", F.inline(F.array(counts)))
 
 
 def measures() -> dict[str, Column]:
