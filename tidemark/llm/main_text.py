@@ -108,7 +108,8 @@ def tag_counts(pages: DataFrame) -> DataFrame:
                     for tag, text, inside in parts:
                         found[inside][tag] += 1 if tag else len(text.split())
         tags = sorted(found[True] | found[False])
-        yield pd.DataFrame({"tag": tags, "inside": [found[True][t] for t in tags], "outside": [found[False][t] for t in tags]})
+        if tags:  # a frame without rows has no string type
+            yield pd.DataFrame({"tag": tags, "inside": [found[True][t] for t in tags], "outside": [found[False][t] for t in tags]})
 
     each = pages.where("html is not null").select("html").mapInPandas(count, "tag string, inside bigint, outside bigint")
     return each.groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
@@ -156,7 +157,7 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` for every row of ``pages``; null and empty pages have empty text."""
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in filter(len, frames):
             text = [main_text(page, weights) for page in frame.pop("html")]
             yield frame.assign(text=text, n_chars=[len(t) for t in text])
 
