@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("change_events", "topic_records", "consumer_commits", "contact_snapshots", "replica_rows", "load_progress")
+TABLES = ("change_events", "topic_records", "consumer_commits", "contact_snapshots", "replica_rows", "load_progress", "orders_change_log")
 
 
 def duck(folder: str):

@@ -5,6 +5,11 @@
             minute; overlapping runs must be prevented by the scheduler (one
             active run at a time).  A rerun after success changes nothing.
 ``stream``  continuous apply until stopped; resumes from its checkpoint.
+``land``    land a topic's changes as the hourly log that the other jobs read.
+``tables``  keep the current, live and deleted account tables from the topic.
+
+The last two read a Kafka cluster (``--servers``) or Parquet files of topic
+records (``--records``), also until stopped.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from tidemark.session import build_session
 from tidemark.sources.change_log import read_log, stream_log
 from tidemark.spec import STREAM_LOG_SCHEMA
 from tidemark.streaming import replicate as R
+from tidemark.streaming import topics as S
 
 REPLICA_SCHEMAS = {
     "delete_insert": "id bigint, name string, email string",
@@ -70,6 +76,13 @@ def run_stream(args) -> None:
     R.run_until_stopped(query)
 
 
+def run_topic_job(args) -> None:
+    spark = build_session(app=f"tidemark-{args.cmd}")
+    records = S.stream_records(spark, args.records, args.servers, [args.topic])
+    job = S.land_changes if args.cmd == "land" else S.maintain_account_tables
+    R.run_until_stopped(*job(records, args.out.rstrip("/"), args.checkpoint.rstrip("/"), args.topic, trigger=args.trigger))
+
+
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="tidemark")
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -93,6 +106,16 @@ def main(argv=None) -> None:
     s.add_argument("--available-now", action="store_true")
     s.add_argument("--database", default=None)
     s.set_defaults(func=run_stream)
+    for name, trigger, says in (("land", "60 seconds", "land a topic's changes hourly"), ("tables", "10 seconds", "keep the account tables of a topic")):
+        t = sub.add_parser(name, help=f"{says} until stopped")
+        source = t.add_mutually_exclusive_group(required=True)
+        source.add_argument("--servers", help="Kafka bootstrap servers")
+        source.add_argument("--records", help="folder of topic records as Parquet")
+        t.add_argument("--topic", required=True)
+        t.add_argument("--out", required=True)
+        t.add_argument("--checkpoint", required=True)
+        t.add_argument("--trigger", default=trigger)
+        t.set_defaults(func=run_topic_job)
     args = p.parse_args(argv)
     args.func(args)
 

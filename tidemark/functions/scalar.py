@@ -59,6 +59,11 @@ def is_json(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(value) & one, F.lit(False))
 
 
+def is_json_object(value: Column) -> Column:
+    """True when :func:`is_json` holds and the value is an object."""
+    return is_json(value) & F.ltrim(value.cast("string")).startswith("{")
+
+
 def label(value: str, name: str) -> Column:
     """A constant, named column."""
     return F.lit(value).alias(name)

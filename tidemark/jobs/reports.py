@@ -1,7 +1,8 @@
 """Audit and monitoring reports over the ACCOUNTS change log.
 
-Redelivered copies share ``seq``; reports that count changes remove them
-with ``dropDuplicates(["seq"])``, a grouped aggregate that combines map-side.
+Redelivered copies share ``seq`` and are equal in every column; reports that
+count changes keep the columns they need and then remove repeats, so names
+and e-mails that a report does not show are never shuffled.
 Per-account sequences (version history, lifecycle, late arrivals) use the
 chunked scans of ``tidemark.operators.sequence`` so the busiest account is
 spread over many tasks.
@@ -23,15 +24,19 @@ from tidemark.jobs.changes import FLAT_ROW_SQL, change_log
 
 HOUR = ("year", "month", "day", "hour")
 LATE_MS = 3_600_000
+#: Stretches into which an account's changes are cut: one day of change time, or so many log positions.
+DAY_MS = 86_400_000
+CHUNK_SEQS = 1_000_000
 
 
 def _distinct_changes(spark: SparkSession, folder: str) -> DataFrame:
     return change_log(spark, folder).dropDuplicates(["seq"])
 
 
-def _keyed(spark: SparkSession, folder: str, require_op: bool = False) -> DataFrame:
-    flat = E.flatten(_distinct_changes(spark, folder), ACCOUNTS, "row")
-    return E.drop_invalid(flat, ACCOUNTS, require_op=require_op)
+def _keyed(spark: SparkSession, folder: str, *columns: str, require_op: bool = False) -> DataFrame:
+    """Distinct changes that have an account id, with ``columns`` (``seq`` among them) only."""
+    flat = E.flatten(change_log(spark, folder), ACCOUNTS, "row")
+    return E.drop_invalid(flat, ACCOUNTS, require_op=require_op).select(*columns).distinct()
 
 
 def change_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +97,7 @@ def distinct_changed_keys_daily_approx(spark: SparkSession, folder: str, rsd: fl
 
 def most_changed_keys(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` accounts with the most distinct changes; ties go to the smaller id."""
-    counts = _keyed(spark, folder).groupBy("id").agg(F.count(F.lit(1)).alias("changes"))
+    counts = _keyed(spark, folder, "seq", "id").groupBy("id").agg(F.count(F.lit(1)).alias("changes"))
     order = [F.col("changes").desc(), F.col("id").asc()]
     top = counts.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "id", "changes")
@@ -105,11 +110,10 @@ ORDER BY changes DESC, id LIMIT 10
 """
 
 
-def late_events_report(spark: SparkSession, folder: str, chunk: int | None = None) -> DataFrame:
+def late_events_report(spark: SparkSession, folder: str, chunk: int = CHUNK_SEQS) -> DataFrame:
     """Changes that arrived after a newer change of the same account had arrived."""
-    keyed = _keyed(spark, folder).select("seq", "id", "op", "ts_ms")
-    width = chunk if chunk is not None else S.plan_chunks(keyed, ["id"], "seq")
-    r = S.prior_max(keyed, ["id"], "seq", "ts_ms", width, name="prior_max_ts")
+    keyed = _keyed(spark, folder, "seq", "id", "op", "ts_ms")
+    r = S.prior_max(keyed, ["id"], "seq", "ts_ms", chunk, name="prior_max_ts")
     late = r.where(F.col("prior_max_ts") > F.col("ts_ms"))
     return late.select("seq", "id", "op", "ts_ms", "prior_max_ts", (F.col("prior_max_ts") - F.col("ts_ms")).alias("delay_ms"))
 
@@ -133,11 +137,10 @@ FROM change_events GROUP BY seq HAVING COUNT(*) >= 2
 """
 
 
-def key_version_history(spark: SparkSession, folder: str, chunk: int | None = None) -> DataFrame:
+def key_version_history(spark: SparkSession, folder: str, chunk: int = DAY_MS) -> DataFrame:
     """Each account's versions with the interval during which each was current."""
-    keyed = _keyed(spark, folder, require_op=True)
-    width = chunk if chunk is not None else S.plan_chunks(keyed, ["id"], "ts_ms")
-    r = S.neighbours(keyed, ["id"], ["ts_ms", "seq"], [], width, prev=None, next="_next")
+    keyed = _keyed(spark, folder, "id", "seq", "name", "email", "op", "ts_ms", require_op=True)
+    r = S.neighbours(keyed, ["id"], ["ts_ms", "seq"], [], chunk, prev=None, next="_next")
     return r.where(F.col("op").isin("r", "c", "u")).select(
         "id", "seq", "name", "email", "op", F.col("ts_ms").alias("valid_from"), F.col("_next.ts_ms").alias("valid_to")
     )
@@ -150,11 +153,10 @@ SELECT id, seq, name, email, op, ts_ms AS valid_from, valid_to FROM n WHERE op I
 """
 
 
-def key_lifecycle_summary(spark: SparkSession, folder: str, chunk: int | None = None) -> DataFrame:
+def key_lifecycle_summary(spark: SparkSession, folder: str, chunk: int = DAY_MS) -> DataFrame:
     """Per account: first and last change, counts of changes, updates, deletes, re-creations, and liveness."""
-    keyed = _keyed(spark, folder).select("seq", "id", "op", "ts_ms")
-    width = chunk if chunk is not None else S.plan_chunks(keyed, ["id"], "ts_ms")
-    r = S.neighbours(keyed, ["id"], ["ts_ms", "seq"], ["op"], width, prev="_prev", next=None)
+    keyed = _keyed(spark, folder, "seq", "id", "op", "ts_ms")
+    r = S.neighbours(keyed, ["id"], ["ts_ms", "seq"], ["op"], chunk, prev="_prev", next=None)
     last_op = F.max_by(F.col("op"), F.struct("ts_ms", "seq"))
     return r.groupBy("id").agg(
         F.min("ts_ms").alias("first_ts"),
@@ -222,3 +224,50 @@ SELECT strftime(last_updated, '%Y-%m-%d') AS day, COUNT(*) AS rows, COUNT(last_t
        MAX(epoch_us(last_updated) // 1000 - last_ts) AS max_delay_ms, AVG(epoch_us(last_updated) // 1000 - last_ts) AS avg_delay_ms
 FROM replica_rows GROUP BY 1
 """
+
+
+def column_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per column that an update changed, with its old and new value; null equals null."""
+    updates = change_log(spark, folder).where("op = 'u' AND before IS NOT NULL AND after IS NOT NULL")
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"before.{c}").alias("old_value"), F.col(f"after.{c}").alias("new_value")) for c in ("NAME", "EMAIL")]
+    )
+    changed = F.filter(cells, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    return updates.select("seq", F.col("after.ID").alias("id"), "ts_ms", F.inline(changed)).distinct()
+
+
+COLUMN_CHANGE_AUDIT_SQL = """
+WITH u AS (SELECT DISTINCT seq, before, after, ts_ms FROM change_events WHERE op = 'u' AND before IS NOT NULL AND after IS NOT NULL)
+SELECT seq, after.ID AS id, ts_ms, 'NAME' AS column_name, before.NAME AS old_value, after.NAME AS new_value
+FROM u WHERE before.NAME IS DISTINCT FROM after.NAME
+UNION ALL
+SELECT seq, after.ID, ts_ms, 'EMAIL', before.EMAIL, after.EMAIL FROM u WHERE before.EMAIL IS DISTINCT FROM after.EMAIL
+"""
+
+
+def live_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of change time: accounts live at its end, and how many came and went since the day before.
+
+    An account counts by its last change of each day, so a busy account is
+    one row a day before anything is ordered.
+    """
+    flat = E.drop_invalid(E.flatten(change_log(spark, folder), ACCOUNTS, "row"), ACCOUNTS, require_op=False)
+    day = F.date_format(F.timestamp_millis("ts_ms"), "yyyy-MM-dd")
+    last_op = F.max_by("op", F.struct("ts_ms", "seq"))
+    ends = flat.groupBy("id", day.alias("day")).agg(F.coalesce(last_op.isin("r", "c", "u"), F.lit(False)).cast("int").alias("_live"))
+    step = F.col("_live") - F.lag("_live", 1, 0).over(Window.partitionBy("id").orderBy("day"))
+    days = ends.withColumn("_step", step).groupBy("day").agg(F.count_if(F.col("_step") > 0).alias("added"), F.count_if(F.col("_step") < 0).alias("removed"))
+    # one row per day: an unpartitioned running sum over them is small
+    return days.select("day", F.sum(F.col("added") - F.col("removed")).over(Window.orderBy("day")).alias("live"), "added", "removed")
+
+
+LIVE_ACCOUNTS_DAILY_SQL = f"""
+WITH f AS (SELECT *, strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d') AS day FROM ({FLAT_ROW_SQL}) WHERE id IS NOT NULL),
+d AS (SELECT day, LAG(day) OVER (ORDER BY day) AS prev FROM (SELECT DISTINCT day FROM f)),
+l AS (SELECT d.day, f.id FROM d JOIN f ON f.day <= d.day GROUP BY ALL HAVING arg_max(COALESCE(f.op, ''), (f.ts_ms, f.seq)) IN ('r', 'c', 'u')),
+w AS (SELECT d.day, l.id FROM d JOIN l ON l.day = d.prev),
+c AS (SELECT COALESCE(l.day, w.day) AS day, l.id AS now_id, w.id AS was_id FROM l FULL JOIN w ON l.day = w.day AND l.id = w.id)
+SELECT d.day, COUNT(now_id) AS live, COUNT(*) FILTER (WHERE now_id IS NOT NULL AND was_id IS NULL) AS added,
+       COUNT(*) FILTER (WHERE now_id IS NULL AND was_id IS NOT NULL) AS removed
+FROM d LEFT JOIN c ON c.day = d.day GROUP BY d.day
+"""

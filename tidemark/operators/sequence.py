@@ -20,34 +20,6 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
-def chunk_width(
-    rows: DataFrame, keys: Sequence[str], column: str, target_rows: int = 1_000_000, minimum: int = 1
-) -> int:
-    """A chunk width so the busiest key holds about ``target_rows`` per chunk.
-
-    Two scalar aggregates: the largest per-key row count and the value range
-    of ``column``.  Assumes the busiest key's rows spread over the range.
-    """
-    hot = rows.groupBy(*keys).count().agg(F.max("count").alias("n")).first()["n"] or 0
-    rng = rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if hot == 0 or rng["lo"] is None:
-        return max(minimum, 1)
-    span = int(rng["hi"]) - int(rng["lo"]) + 1
-    return max(minimum, span * target_rows // max(hot, 1) or 1)
-
-
-def plan_chunks(rows: DataFrame, keys: Sequence[str], column: str, target_rows: int = 1_000_000) -> int | None:
-    """``None`` when every key fits one task (at most ``target_rows`` rows), else a chunk width.
-
-    A plain per-key window is then bounded by ``target_rows`` and skips the
-    chunk bookkeeping; only logs with a hotter key pay for chunking.
-    """
-    hot = rows.groupBy(*keys).count().agg(F.max("count").alias("n")).first()["n"] or 0
-    if hot <= target_rows:
-        return None
-    return chunk_width(rows, keys, column, target_rows)
-
-
 def _with_chunk(rows: DataFrame, column: str, width: int | None) -> DataFrame:
     if width is None:
         return rows.withColumn(CHUNK, F.lit(0).cast("bigint"))
@@ -120,7 +92,3 @@ def prior_max(
     return r.withColumn(name, F.greatest(F.col("_in_max"), F.col("_before_max"))).drop(
         "_in_max", "_before_max", CHUNK
     )
-
-
-def op_is(col: str, *ops: str) -> Column:
-    return F.col(col).isin(list(ops))

@@ -226,15 +226,17 @@ def daily_commit_numbers(log: DataFrame) -> DataFrame:
 
 
 def backfill_daily_upsert(
-    store: CommitStore, stored: DataFrame, log: DataFrame, spec: TableSpec = ACCOUNTS
+    store: CommitStore, stored: DataFrame | None, log: DataFrame, spec: TableSpec = ACCOUNTS
 ) -> list[int]:
     """Commit 0 = stored replica, commit n = upsert run over the rows landed on day n.
 
     All daily runs are computed in one job: per (day, key) the winning
     change, written as one delta folder per day.  Reading commit ``n`` then
-    gives the replica after the first ``n`` daily runs.
+    gives the replica after the first ``n`` daily runs.  Without ``stored``
+    the replica starts empty and there is no commit 0.
     """
-    store.write(collapse_stored(stored, spec), 0, snapshot=True)
+    if stored is not None:
+        store.write(collapse_stored(stored, spec), 0, snapshot=True)
     commit_of = daily_commit_numbers(log)
     flat = log.select(
         *[E.image_value(spec, c, "row").alias(c) for c in spec.columns], "seq", "op", "ts_ms", commit_of.alias("_commit")

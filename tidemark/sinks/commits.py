@@ -21,6 +21,8 @@ Either way a run writes in proportion to what it changed, not to the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,17 +59,17 @@ def list_commits(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def first_stream_commit(spark: SparkSession, root: str, checkpoint: str) -> int:
-    """Number from which a stream's commits count: above all commits there when its checkpoint was new.
+def first_stream_commit(spark: SparkSession, checkpoint: str, *roots: str) -> int:
+    """Number from which a stream's commits count: above all commits of its tables when its checkpoint was new.
 
     The number is written into the checkpoint folder once, so a redelivered
     micro-batch always rewrites its own commit.
     """
     fs, p, jvm = _fs(spark, f"{checkpoint.rstrip('/')}/first_commit")
     if not fs.exists(p):
-        done = list_commits(spark, root)
+        done = [n for root in roots for n in list_commits(spark, root)]
         out = fs.create(p, True)
-        out.writeLong(done[-1] + 1 if done else 1)
+        out.writeLong(max(done, default=0) + 1)
         out.close()
     stored = fs.open(p)
     try:
@@ -98,9 +100,9 @@ class CommitStore:
         c = self.commits()
         return c[-1] if c else None
 
-    def write(self, df: DataFrame, n: int, snapshot: bool = False) -> int:
-        """Write commit ``n`` as a whole (a retry overwrites the same folder)."""
-        df.write.mode("overwrite").parquet(self.path(n))
+    def write(self, df: DataFrame, n: int, snapshot: bool = False, by: Sequence[str] = ()) -> int:
+        """Write commit ``n`` as a whole (a retry overwrites the same folder), in folders of the columns ``by``."""
+        df.write.mode("overwrite").partitionBy(*by).parquet(self.path(n))
         if snapshot:
             self.mark(n, SNAPSHOT_MARKER)
         return n

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.scalar import is_json
+from tidemark.functions.scalar import is_json, is_json_object
 from tidemark.spec import ACCOUNT_IMAGE
 
 SOURCE_INFO = T.StructType(
@@ -43,16 +43,17 @@ def value_text(records: DataFrame) -> DataFrame:
     return records.withColumn("_text", F.col("value").cast("string"))
 
 
-def split_parsable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsable, quarantine): non-tombstone records whose value is / is not valid JSON."""
-    r = value_text(records.where(F.col("value").isNotNull())).withColumn("_ok", is_json(F.col("value")))
+def split_parsable(records: DataFrame, objects: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(parsable, quarantine): non-tombstone records whose value is / is not valid JSON (with ``objects``, a JSON object)."""
+    check = is_json_object if objects else is_json
+    r = value_text(records.where(F.col("value").isNotNull())).withColumn("_ok", check(F.col("value")))
     good = r.where(F.col("_ok")).drop("_ok")
     bad = r.where(~F.col("_ok")).select("topic", "partition", "offset", "timestamp", "value")
     return good, bad
 
 
 def decode(
-    records: DataFrame, image: T.StructType = ACCOUNT_IMAGE, topic: str | None = None
+    records: DataFrame, image: T.StructType = ACCOUNT_IMAGE, topic: str | None = None, objects: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Topic records -> (envelopes, quarantine).
 
@@ -61,7 +62,7 @@ def decode(
     """
     if topic is not None:
         records = records.where(F.col("topic") == F.lit(topic))
-    good, bad = split_parsable(records)
+    good, bad = split_parsable(records, objects)
     env = good.withColumn("_env", F.from_json(F.col("_text"), envelope_schema(image)))
     out = env.select(
         "topic",

@@ -16,7 +16,7 @@ lose that retraction).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +48,12 @@ def store_updates(target_root: str, spec: TableSpec = ACCOUNTS, first: int = 1,
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams started from now on keep their state in RocksDB, with changelog checkpoints."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def current_state_stream(
     envelopes: DataFrame,
     target_root: str,
@@ -66,9 +72,8 @@ def current_state_stream(
     checkpoint.
     """
     if rocksdb:
-        envelopes.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        envelopes.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    first = first_stream_commit(envelopes.sparkSession, target_root, checkpoint)
+        keep_state_on_disk(envelopes.sparkSession)
+    first = first_stream_commit(envelopes.sparkSession, checkpoint, target_root)
     agg = current_state(envelopes, spec)
     writer = agg.writeStream.outputMode("update").foreachBatch(store_updates(target_root, spec, first, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -119,7 +119,7 @@ def replicate_stream(
     After ``compact_every`` commits the stream folds them into a snapshot, so
     readers never rank more than that many deltas.
     """
-    first = first_stream_commit(stream.sparkSession, target_root, checkpoint)
+    first = first_stream_commit(stream.sparkSession, checkpoint, target_root)
     writer = stream.writeStream.foreachBatch(batch_writer(target_root, policy, spec, first, compact_every)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -130,16 +130,22 @@ def replicate_stream(
     return writer.start()
 
 
-def run_until_stopped(query: StreamingQuery) -> None:
-    """Block until the query ends; stop it cleanly on an interrupt, a termination signal or an error."""
+def run_until_stopped(*queries: StreamingQuery) -> None:
+    """Block until one of the queries ends; stop all cleanly then, and on an interrupt, a termination signal or an error."""
     before = signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
-        query.awaitTermination()
+        while all(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(1)
+        for q in queries:
+            if q.exception():
+                raise q.exception()
     except KeyboardInterrupt:
         pass  # a requested stop is a normal end
     finally:
         signal.signal(signal.SIGTERM, before)
-        query.stop()
+        for q in queries:
+            q.stop()
 
 
 def publish_stream_view(spark: SparkSession, name: str, target_root: str) -> None:
