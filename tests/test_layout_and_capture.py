@@ -54,15 +54,15 @@ def test_hourly_landing_directories(spark, tmp_path):
     t = dt.datetime(2026, 3, 1, 7, 0, 0, tzinfo=dt.timezone.utc)
     rows = [("a", 1, t), ("a", 2, t - dt.timedelta(milliseconds=1))]
     df = spark.createDataFrame(rows, "topic string, offset long, timestamp timestamp")
-    LD.land_hourly(df, str(tmp_path / "l"), "timestamp", by=("topic",))
+    LD.land_topics_hourly(df, str(tmp_path / "l"))
     dirs = sorted(str(p.relative_to(tmp_path / "l")) for p in (tmp_path / "l").glob("*/*/*/*/*"))
-    assert dirs == ["topic=a/year=2026/month=03/day=01/hour=06", "topic=a/year=2026/month=03/day=01/hour=07"]
+    assert dirs == ["a/year=2026/month=03/day=01/hour=06", "a/year=2026/month=03/day=01/hour=07"]
 
 
 def test_other_formats_round_trip(spark, small, tmp_path):
     recs = spark.read.parquet(f"{small}/topic_records.parquet").where("value is not null")
     LD.land_other_formats(recs, str(tmp_path / "avro"), str(tmp_path / "json"))
-    assert sorted((tmp_path / "avro").glob("topic=*/partition=*/*.avro"))
+    assert sorted((tmp_path / "avro").glob("*/partition=*/*.avro"))
     cols = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
     a = sorted(norm(tuple(r)) for r in LD.read_avro(spark, str(tmp_path / "avro")).select(*cols).collect())
     j = sorted(norm(tuple(r)) for r in LD.read_json_lines(spark, str(tmp_path / "json")).select(*cols).collect())

@@ -47,10 +47,9 @@ def capture_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 def capture_and_land(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot, diff, name the topic and land the events hourly by change time; read back."""
     events = SN.capture_events(extracts(spark, folder), CONTACTS, "snap_id", "taken_at")
-    events = events.withColumn("topic", F.lit(CONTACTS_TOPIC))
-    path = new_work_dir(spark, "captured-contacts")
+    path = f"{new_work_dir(spark, 'captured-contacts')}/{CONTACTS_TOPIC}"
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    LD.land_hourly(events, path, F.timestamp_millis("ts_ms"), by=("topic",), spread=spread)
+    LD.land_hourly(events, path, F.timestamp_millis("ts_ms"), spread=spread)
     image = T.StructType(list(CONTACT_ROW.fields))
     schema = T.StructType(
         [
@@ -62,5 +61,5 @@ def capture_and_land(spark: SparkSession, folder: str) -> DataFrame:
             T.StructField("after", image),
         ]
     )
-    back = LD.read_landed(spark, path, schema, by=("topic",))
+    back = LD.read_landed(spark, path, schema).withColumn("topic", F.lit(CONTACTS_TOPIC))
     return back.select("topic", "account_id", "contact_no", "op", "ts_ms", "before", "after", "year", "month", "day", "hour")

@@ -80,9 +80,9 @@ def land_topic_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Land non-tombstone records as Parquet per topic and UTC hour; read them back."""
     path = new_work_dir(spark, "landed-topic")
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    LD.land_hourly(E.drop_tombstones(records(spark, folder)), path, "timestamp", by=("topic",), spread=spread)
+    LD.land_topics_hourly(E.drop_tombstones(records(spark, folder)), path, spread=spread)
     schema = T.StructType([T.StructField(c, t) for c, t in [("partition", T.IntegerType()), ("offset", T.LongType()), ("value", T.BinaryType())]])
-    back = LD.read_landed(spark, path, schema, by=("topic",))
+    back = LD.read_topics(spark, path, lambda topic: LD.read_landed(spark, topic, schema))
     return back.select("topic", "partition", "offset", "value", "year", "month", "day", "hour")
 
 

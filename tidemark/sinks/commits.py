@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist."""
+    fs, p, _ = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
 def list_commits(spark: SparkSession, root: str) -> list[int]:
     """Committed commit numbers under ``root`` (those with ``_SUCCESS``), ascending."""
     fs, p, jvm = _fs(spark, root)
