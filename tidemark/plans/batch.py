@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +32,8 @@ from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
 from tidemark.operators import watermark as WM
 from tidemark.operators.sizing import broadcast_if_small, local_if_small
-from tidemark.sinks.commits import CommitStore, as_keyed_rows, keyed_delta, read_keyed, read_versioned
+from tidemark.plans.catalog import table_location
+from tidemark.sinks.commits import CommitStore, as_keyed_rows, keyed_delta, read_keyed, read_versioned, same_path
 from tidemark.spec import ACCOUNTS, TableSpec
 
 PROGRESS_COLUMNS = ("table_name", "last_ts", "updated_at")
@@ -45,14 +47,15 @@ class RunResult:
 
 
 class ReplicaStore:
-    """A replica and its progress table, each a :class:`CommitStore`."""
+    """A replica, its progress table and the lineage of its runs, each a :class:`CommitStore`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.replica = CommitStore(spark, f"{self.root}/replica")
         self.progress = CommitStore(spark, f"{self.root}/progress")
-        self.tables: list[str] = []
+        self.lineage = CommitStore(spark, f"{self.root}/lineage")
+        self.tables: dict[str, tuple[CommitStore, set[int]]] = {}
 
     def seed(self, replica: DataFrame, progress: DataFrame, keyed: bool = False) -> None:
         """Commit 0 of both tables, if the store is new."""
@@ -92,18 +95,31 @@ class ReplicaStore:
 
         The tables are external Parquet tables over the commit folders; the
         ``commit`` column tells commits apart.  Readers wanting the current
-        replica use the serving view or :func:`read_replica`.
+        replica use the serving view or :func:`read_replica`.  Names that
+        belong to another store move to this one; its files stay.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name, st in ((f"{table}_replica_commits", self.replica), (f"{table}_progress_commits", self.progress)):
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{st.root}'")
-            self.tables.append(f"`{database}`.`{name}`")
+            known = f"`{database}`.`{name}`"
+            if self.spark.catalog.tableExists(known) and not same_path(self.spark, table_location(self.spark, known), st.root):
+                self.spark.sql(f"DROP TABLE {known}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {known} USING parquet LOCATION '{st.root}'")
+            self.tables[known] = st, set()
         self.sync_catalog()
 
     def sync_catalog(self) -> None:
-        """Let the registered tables see every commit folder."""
-        for name in self.tables:
-            self.spark.catalog.recoverPartitions(name)
+        """Let the registered tables see every finished commit, and no unfinished one."""
+        for name, (store, seen) in self.tables.items():
+            new = [n for n in store.commits() if n not in seen]
+            if new:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (commit={n})" for n in new))
+                seen.update(new)
+
+    def record_lineage(self, n: int, taken: DataFrame, progress: DataFrame) -> None:
+        """Rows that the run of commit ``n`` read and wrote, by dataset; a repeated run rewrites its own."""
+        datasets = [("input", "log", taken), ("output", "replica", self.replica.read_commit(n)), ("output", "progress", progress)]
+        counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(role).alias("role"), F.lit(name).alias("dataset"), "rows") for role, name, df in datasets]
+        self.lineage.write(reduce(DataFrame.union, counts).coalesce(1), n)
 
 
 def collapse_stored(stored: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
@@ -115,14 +131,6 @@ def collapse_stored(stored: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
     return A.upsert(stored, None, spec)
 
 
-def increment(
-    log: DataFrame, mark: int, spec: TableSpec = ACCOUNTS, image: str = "coalesce", lookback_ms: int = 0, require_op: bool = False
-) -> DataFrame:
-    """Flat, keyed changes with ``ts_ms > mark - lookback_ms``."""
-    changes = E.flatten(E.since(log, mark - lookback_ms), spec, image)
-    return E.drop_invalid(changes, spec, require_op=require_op)
-
-
 def _progress_update(progress: DataFrame, table: str, mark: int) -> DataFrame:
     """Progress rows with ``table``'s rows replaced by one row holding ``mark``, stamped now."""
     new = progress.sparkSession.createDataFrame([(mark,)], "last_ts bigint")
@@ -135,18 +143,27 @@ def replicate_batch(
     store: ReplicaStore,
     table: str = "accounts",
     policy: str = "delete_insert",
-    lookback_ms: int = 0,
+    lookback_ms: int | None = 0,
     spec: TableSpec = ACCOUNTS,
     observations: dict | None = None,
+    ops: tuple[str, ...] | None = None,
 ) -> RunResult:
-    """One incremental run; returns the commit written (None if nothing to do)."""
+    """One incremental run; returns the commit written (None if nothing to do).
+
+    A ``lookback_ms`` of None takes the whole log given, as when it holds just
+    the rows that landed since the last run.  ``ops`` limits an upsert run to
+    changes with these operations.  The run's row counts go to
+    ``store.lineage`` before its mark is stored, so every run that counts has them.
+    """
     n = store.progress.latest()
     progress = store.progress_at(n)
     mark = WM.stored_watermark(progress, table)
     if policy == "delete_insert":
-        inc = increment(log, mark, spec, "coalesce", 0, require_op=False)
+        taken = E.since(log, mark)
+        inc = E.drop_invalid(E.flatten(taken, spec, "coalesce"), spec, require_op=False)
     elif policy == "upsert":
-        inc = increment(log, mark, spec, "row", lookback_ms, require_op=True)
+        taken = log if lookback_ms is None else E.since(log, mark - lookback_ms)
+        inc = E.drop_invalid(E.flatten(E.only_ops(taken, ops) if ops else taken, spec, "row"), spec, require_op=True)
     else:
         raise ValueError(f"unknown policy {policy!r}")
     # the run's winners feed the mark, the key check and the write: compute them once
@@ -175,7 +192,9 @@ def replicate_batch(
     finally:
         winners.unpersist()
     new_mark = max(mark, int(got["max_ts"])) if got["max_ts"] is not None else mark
-    store.progress.write(_progress_update(progress, table, new_mark), n + 1, snapshot=True)
+    new_progress = _progress_update(progress, table, new_mark)
+    store.record_lineage(n + 1, taken, new_progress)
+    store.progress.write(new_progress, n + 1, snapshot=True)
     store.sync_catalog()
     if observations is not None:
         observations["winners"] = got.asDict()

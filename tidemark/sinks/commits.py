@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def same_path(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two spellings name one folder (``/x`` and ``file:/x``)."""
+    (fs, p, _), (_, q, _) = _fs(spark, a), _fs(spark, b)
+    return bool(fs.makeQualified(p).equals(fs.makeQualified(q)))
+
+
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, sorted; none if it does not exist."""
     fs, p, _ = _fs(spark, path)
