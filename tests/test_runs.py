@@ -65,6 +65,18 @@ def test_old_commits_stay_readable(spark, small):
     assert spark_rows(read_versioned(store, include_deleted=True)) == latest
 
 
+def test_batch_runs_record_lineage_once(spark, small):
+    store = B.ReplicaStore(spark, new_work_dir(spark, "lineage-runs"))
+    store.seed(B.collapse_stored(load(spark, small, "replica_rows")), load(spark, small, "load_progress"))
+    log = load(spark, small, "change_events")
+    run = B.replicate_batch(spark, log, store, policy="upsert", lookback_ms=None)
+    assert not B.replicate_batch(spark, log, store, policy="upsert", lookback_ms=None).applied
+    assert store.lineage.commits() == [run.commit]
+    rows = {(r["role"], r["dataset"]): r["rows"] for r in store.lineage.read_commit().collect()}
+    assert rows[("input", "log")] == log.count()
+    assert rows[("output", "replica")] == store.replica.read_commit(run.commit).count()
+
+
 def test_lineage_counts(spark, small):
     rows = {(r["role"], r["dataset"]): r["rows"] for r in replication.run_lineage(spark, small).collect()}
     mark = 1773360041117 - replication.LOOKBACK_MS
