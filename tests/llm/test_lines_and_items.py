@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import find_items
 from tidemark.llm.line_dedup import remove_spread_lines
-from tidemark.llm.mixing import fair_cycle, mix, shares
+from tidemark.llm.mixing import mix, schedule
 
 SCHEMA = "doc_id bigint, text string, source string, line string"
 
@@ -53,20 +54,31 @@ def test_items_are_found_by_containment(spark):
     assert len(expected) > 40
 
 
-def test_fair_cycle_stays_within_a_block():
-    slots = shares({"a": 0.5, "b": 0.3, "c": 0.17, **{f"s{i}": 0.001 * (i + 1) for i in range(7)}}, 300)
-    cycle = fair_cycle(slots)
-    assert sorted(x for s in cycle.values() for x in s) == list(range(300))
-    for source, places in cycle.items():
-        held = 0
-        for slot in range(300):
-            held += slot in places
-            assert abs(held - slots[source] * (slot + 1) / 300) < 1
+def test_schedule_stays_within_a_block_of_exact_weights():
+    hot = (np.array([20_000] + [3_000] * 19), np.array([1 / 3**0.5] + [(2 / 57) ** 0.5] * 19))
+    light = (np.array([30_000, 9_000, 7, 1]), np.array([0.7, 0.2997, 0.0002, 0.0001]))
+    for blocks, weights in (hot, light):
+        owners = schedule(blocks, weights)
+        assert np.bincount(owners).tolist() == blocks.tolist()
+        held, target = np.zeros(len(blocks)), np.zeros(len(blocks))
+        for owner in owners:
+            held[owner] += 1
+            # one block's worth goes to the sources by weight; what a source cannot take goes to the others
+            rest = 1.0
+            while rest > 1e-9:
+                left = blocks - target > 1e-7
+                if not left.any():
+                    break
+                share = np.where(left, weights, 0) / weights[left].sum()
+                step = min(rest, ((blocks - target)[left] / share[left]).min())
+                target += share * step
+                rest -= step
+            assert np.abs(held - target).max() < 1 + 1e-6
 
 
 def test_mix_places_every_row_once_at_its_weight(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", "slot") for i in range(3000)] + [(3000, None, "x"), (3000, None, "x")]
-    mixed = mix(spark.createDataFrame(rows, "doc_id bigint, source string, _slot string"), {"big": 2, "s0": 1, "s1": 1}, 4, 70, bucket_rows=100).collect()
+    mixed = mix(spark.createDataFrame(rows, "doc_id bigint, source string, _slot string"), {"big": 2, "s0": 1, "s1": 1}, 4, bucket_rows=100).collect()
     assert len(mixed) == len({r.mix_position for r in mixed}) == 3002
     slots = {}
     for r in mixed:

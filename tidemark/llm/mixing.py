@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,90 +13,82 @@ from tidemark.tables import load
 
 #: Documents in a block, the unit that the schedule places.
 BLOCK_ROWS = 16
-#: Slots in which the weights repeat; weights are rounded to this resolution.
-CYCLE = 1000
+#: Blocks of one source whose slots are looked up in one row.
+PART_BLOCKS = 1000
 MAX_SOURCES = 500
 #: Rows of one source that a task numbers at a time, about.
 BUCKET_ROWS = 100_000
 
 
-def shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole slots of each source in a cycle, at least one, that add up to the cycle (longer if it has too few)."""
-    cycle = max(cycle, len(weights))
-    total = sum(weights.values())
-    out = {s: max(1, int(w / total * cycle)) for s, w in weights.items()}
-    while (rest := cycle - sum(out.values())) != 0:
-        # the source furthest below its weight gains a slot, or the one furthest above it loses one
-        gap = {s: weights[s] / total * cycle - n for s, n in out.items() if rest > 0 or n > 1}
-        chosen = max(gap, key=lambda s: (gap[s], s)) if rest > 0 else min(gap, key=lambda s: (gap[s], s))
-        out[chosen] += 1 if rest > 0 else -1
-    return out
-
-
-def fair_cycle(slots: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one cycle.
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Source (its place in ``blocks``) of every slot of the stream.
 
-    Block k of a source with w of L slots is released at ``floor(k L / w)``
-    and due by ``ceil((k + 1) L / w)``.  Each slot takes the released block
-    with the earliest deadline, which meets all of them, so at any time a
-    source is less than one block away from its weight.
+    The target is an even flow in which all sources with blocks left advance
+    at their exact weights.  Block k of a source may come once the flow has
+    begun it and is due when the flow has finished it.  Each slot takes the
+    begun block that is due first, which meets all dues, so at any time a
+    source is less than one block away from the flow, however long it is.
     """
-    length = sum(slots.values())
-    released: dict[int, list[tuple[int, str]]] = {}
-    for s, w in slots.items():
-        for k in range(w):
-            released.setdefault(k * length // w, []).append((-(-(k + 1) * length // w), s))
-    ready: list[tuple[int, str]] = []
-    out: dict[str, list[int]] = {s: [] for s in slots}
-    for slot in range(length):
-        for block in released.get(slot, ()):
-            heapq.heappush(ready, block)
-        out[heapq.heappop(ready)[1]].append(slot)
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    later = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0.0)
+    filled = np.cumsum(blocks[order]) + ends[order] * later
+    # how far the flow is at the end of each slot, in blocks of a source of weight 1
+    flow = np.interp(np.arange(1, blocks.sum() + 1), np.append(0.0, filled), np.append(0.0, ends[order]))
+
+    count, weight = blocks.tolist(), weights.tolist()
+    done = [0] * len(count)
+    begun = [(1 / w, i) for i, w in enumerate(weight)]
+    heapq.heapify(begun)
+    waiting: list[tuple[float, int]] = []
+    out = np.empty(len(flow), np.int64)
+    for slot, now in enumerate(flow.tolist()):
+        while waiting and (waiting[0][0] < now or not begun):
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(begun, ((done[i] + 1) / weight[i], i))
+        i = heapq.heappop(begun)[1]
+        out[slot] = i
+        done[i] += 1
+        if done[i] < count[i]:
+            heapq.heappush(waiting, (done[i] / weight[i], i))
     return out
 
 
-def schedule(blocks: dict[str, int], weights: dict[str, float], cycle: int = CYCLE) -> list[tuple]:
-    """Phases ``(source, from_block, to_block, first_slot, cycle length, slots in the cycle)``.
+def slot_table(sources: pa.Array, blocks: np.ndarray, owners: np.ndarray) -> pa.Table:
+    """Slots of each source's blocks in order, as rows ``_source``, ``_part``, ``_slots`` of up to ``PART_BLOCKS`` blocks."""
+    parts = -(-blocks // PART_BLOCKS)
+    source = np.repeat(np.arange(len(blocks)), parts)
+    part = np.arange(len(source)) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = np.repeat(np.cumsum(blocks) - blocks, parts) + part * PART_BLOCKS
+    slots = pa.LargeListArray.from_arrays(np.append(starts, len(owners)), np.argsort(owners, kind="stable"))
+    return pa.table({"_source": sources.take(pa.array(source)), "_part": part, "_slots": slots})
 
-    A phase ends when a source has no block left; the others then go on at
-    their weights relative to each other.
-    """
-    done = dict.fromkeys(blocks, 0)
-    rows, first = [], 0
-    while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        slots = fair_cycle(shares({s: weights[s] for s in left}, cycle))
-        length = sum(map(len, slots.values()))
-        ends = min((n - 1) // len(slots[s]) * length + slots[s][(n - 1) % len(slots[s])] + 1 for s, n in left.items())
-        for s in left:
-            n = ends // length * len(slots[s]) + sum(x < ends % length for x in slots[s])
-            if n:
-                rows.append((s, done[s], done[s] + n, first, length, slots[s]))
-            done[s] += n
-        first += ends
-    return rows
-
-
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS, cycle: int = CYCLE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+
+def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``mix_slot`` and ``mix_position`` to ``docs``, the place of each row in the mixed stream.
 
     ``docs`` has ``doc_id`` and ``source``.  Every row has one place; nothing
     is repeated or left out.  Weights are by source and need not add up to
     one; without them a source weighs the square root of its rows, which lifts
     small sources.  A source missing from ``weights`` counts as the lightest
-    one there.  Within a source, rows come in an order shuffled by id.  Null
+    one there, and one of weight zero follows the others.  Within a source, rows come in an order shuffled by id.  Null
     sources are one source named ''.  At most ``MAX_SOURCES`` sources.
     """
     spark = docs.sparkSession
     rows = docs.withColumn("_source", F.coalesce("source", F.lit("")))
-    totals = {r["_source"]: r["count"] for r in rows.groupBy("_source").count().limit(MAX_SOURCES + 1).collect()}
+    totals = rows.groupBy("_source").count().limit(MAX_SOURCES + 1).toArrow().sort_by("_source")
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    least = min((weights or {"": 1.0}).values())
-    target = {s: weights.get(s, least) if weights else n**0.5 for s, n in totals.items()}
-    plan = schedule({s: -(-n // block_rows) for s, n in totals.items()}, target, cycle)
-    phases = spark.createDataFrame(plan, "_source string, _from bigint, _to bigint, _first bigint, _length bigint, _slots array<int>")
-
-    buckets = max(1, sum(totals.values()) // bucket_rows)
+    sources, counts = totals["_source"].combine_chunks(), totals["count"].to_numpy()
+    if weights:
+        least = min((w for w in weights.values() if w > 0), default=1.0)
+        target = np.array([weights.get(s, least) or least * 1e-9 for s in sources.to_pylist()], float)
+    else:
+        target = np.sqrt(counts)
+    blocks = -(-counts // block_rows)
+    slots = spark.createDataFrame(slot_table(sources, blocks, schedule(blocks, target)), "_source string, _part bigint, _slots array<bigint>")
+
+    buckets = max(1, int(counts.sum()) // bucket_rows)
     rows = rows.withColumn("_order", F.xxhash64("doc_id")).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     sizes = rows.groupBy("_source", "_bucket").count()
     before = F.sum("count").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("count")
@@ -102,10 +96,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     rows = rows.withColumn("_rank", rank).join(sizes.select("_source", "_bucket", before.alias("_before")), ["_source", "_bucket"])
     rows = rows.withColumn("_nth", F.col("_before") + F.col("_rank") - 1).withColumn("_block", F.floor(F.col("_nth") / block_rows))
 
-    placed = rows.join(F.broadcast(phases), "_source").where("_block >= _from and _block < _to")
-    nth = F.col("_block") - F.col("_from")
-    turn = F.get("_slots", F.pmod(nth, F.size("_slots")).cast("int"))
-    slot = F.col("_first") + F.floor(nth / F.size("_slots")) * F.col("_length") + turn
+    placed = rows.withColumn("_part", F.floor(F.col("_block") / PART_BLOCKS)).join(F.broadcast(slots), ["_source", "_part"])
+    slot = F.get("_slots", F.pmod("_block", F.lit(PART_BLOCKS)).cast("int"))
     return placed.select(*docs.columns, slot.alias("mix_slot"), (slot * block_rows + F.pmod("_nth", F.lit(block_rows))).alias("mix_position"))
 
 
