@@ -153,8 +153,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` has e-mail addresses, IP addresses, card and phone numbers by
     pattern; a match that fails its check is left out.  ``added`` has
-    credentials, as ``secret``, that overlap no base span.  Positions count
-    code points, ends are exclusive, and ``kind`` is its place in ``KINDS``.
+    credentials, as ``secret``, that lie inside no base span; one that merely
+    holds such a span, like a key with a card number's digits in it, is listed
+    whole beside it.  Positions count code points, ends are exclusive, and ``kind`` is its place in ``KINDS``.
     Null and empty texts have none; repeated rows are judged alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -170,7 +171,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = stored(rows, "spans")
 
     def clear(x: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+        return ~F.exists("base", lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"]))
 
     rows = rows.withColumn("candidates", F.filter("candidates", clear))
     credential = learn_credentials(rows.select(F.explode("candidates").alias("c")))
