@@ -5,8 +5,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,12 @@ from tidemark.tables import load
 #: Pages with a marked-up article that the tag weights are learned from, at most (about).
 SAMPLE_PAGES = 2000
 
-#: Elements that never hold article text.
-DROPPED = frozenset("head nav footer aside form menu dialog button select label figcaption".split())
+#: Elements that hold no article text unless they wrap the article.
+DROPPED = frozenset("head nav footer aside form menu dialog button select".split())
 #: Elements that hold the whole article and are never dropped for their class names.
 FRAMES = frozenset("html body main article".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
 JUNK_NAME = re.compile(
     r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
@@ -40,7 +42,7 @@ MARKUP = re.compile(
 
 
 def is_junk(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is left out whole; a header counts as the article's own inside an article."""
+    """Whether an element looks like one to leave out; a header counts as the article's own inside an article."""
     if name in FRAMES:
         return False
     if name in DROPPED or name == "header" and not in_article:
@@ -55,13 +57,19 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
 
     Comments, scripts and styles are gone, and an element that ``is_junk``
     is a single tag, as is one that is never closed up to the next block.
+    An element that wraps the article stays: one that holds a main element,
+    an article (not a comment nested in an article) or most of the words.
+    Words count inside articles; without these in main, or else anywhere.
     """
     parts: list[list] = []
     opened: dict[str, list[int]] = {}
     skips: dict[int, int] = {}
+    articles: list[int] = []
+    depths: dict[int, int] = {}
     at = inside = 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
+            depths[len(parts)] = 2 if opened.get("article") else 1 if opened.get("main") else 0
             parts.append(["", page[at : m.start()], inside > 0])
         at = m.end()
         if not m["name"]:
@@ -75,6 +83,8 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
             if name in ("article", "main"):
                 inside = max(0, inside - 1)
         elif name not in VOID and not m["more"].endswith("/"):
+            if name == "main" or name == "article" and not opened.get(name):
+                articles.append(len(parts))
             opened.setdefault(name, []).append(len(parts))
             if is_junk(name, m["more"], inside > 0):
                 skips[len(parts)] = -1
@@ -82,8 +92,16 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
         if not m["end"] and name in ("article", "main"):
             inside += 1
     if at < len(page):
+        depths[len(parts)] = 0
         parts.append(["", page[at:], inside > 0])
 
+    words = {i: len(parts[i][1].split()) for i in depths} if skips else {}
+    deepest = max((depths[i] for i, n in words.items() if n), default=0)
+    held = [0, *accumulate(words.get(i, 0) if depths.get(i) == deepest else 0 for i in range(len(parts)))]
+
+    def wraps_article(first: int, last: int) -> bool:
+        return bisect(articles, last) > bisect(articles, first) or 2 * (held[last + 1] - held[first]) > held[-1]
+
     out, i = [], 0
     while i < len(parts):
         out.append(tuple(parts[i]))
@@ -91,7 +109,8 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
             stop = skips[i]
             if stop < 0:
                 stop = next((j for j in range(i + 1, len(parts)) if parts[j][0] and parts[j][0] not in INLINE), len(parts)) - 1
-            i = stop
+            if not wraps_article(i, stop):
+                i = stop
         i += 1
     return out
 
