@@ -20,6 +20,12 @@ from tidemark.llm.simhash import near_duplicates
 from tidemark.tables import load
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a key unique to each row as ``doc_id``: it sorts by the given one, which is its field ``id``, nulls last."""
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("doc_id", key), "numbered")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality network accepts; null and empty texts go."""
     net = learn_quality(docs, load(spark, folder, "labels"))
@@ -28,19 +34,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that many sites share."""
-    return remove_spread_lines(docs).select(docs.columns)
+    return remove_spread_lines(numbered(docs)).withColumn("doc_id", F.col("doc_id.id")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once."""
-    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, that with the smallest id; equal or missing ids alone make no duplicates."""
+    rows = numbered(docs)
+    first = near_duplicates(rows).where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(first, F.col("doc_id.row") == F.col("_row"), "left_semi").withColumn("doc_id", F.col("doc_id.id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_items(docs, load(spark, folder, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = find_items(rows.select(F.col("doc_id.row").alias("doc_id"), "text"), load(spark, folder, "benchmark")).select(F.col("doc_id").alias("_row"))
+    return rows.join(leaks, F.col("doc_id.row") == F.col("_row"), "left_anti").withColumn("doc_id", F.col("doc_id.id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
