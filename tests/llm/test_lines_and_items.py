@@ -87,3 +87,9 @@ def test_mix_places_every_row_once_at_its_weight(spark):
     start = [next(iter(slots[i])) for i in range(140)]
     assert abs(start.count("s0") - start.count("s1")) <= 1 and abs(start.count("big") - 2 * start.count("s0")) <= 3
     assert mix(spark.createDataFrame([], "doc_id bigint, source string")).collect() == []
+
+
+def test_mix_takes_any_number_of_sources(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('site', id % 1300) as source")
+    mixed = mix(docs, block_rows=2).collect()
+    assert len({r.mix_position for r in mixed}) == len({r.doc_id for r in mixed}) == len(mixed) == 4000

@@ -15,7 +15,6 @@ from tidemark.tables import load
 BLOCK_ROWS = 16
 #: Blocks of one source whose slots are looked up in one row.
 PART_BLOCKS = 1000
-MAX_SOURCES = 500
 #: Rows of one source that a task numbers at a time, about.
 BUCKET_ROWS = 100_000
 
@@ -71,14 +70,12 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     is repeated or left out.  Weights are by source and need not add up to
     one; without them a source weighs the square root of its rows, which lifts
     small sources.  A source missing from ``weights`` counts as the lightest
-    one there, and one of weight zero follows the others.  Within a source, rows come in an order shuffled by id.  Null
-    sources are one source named ''.  At most ``MAX_SOURCES`` sources.
+    one there, and one of weight zero follows the others.  Within a source,
+    rows come in an order shuffled by id.  Null sources are one source named ''.
     """
     spark = docs.sparkSession
     rows = docs.withColumn("_source", F.coalesce("source", F.lit("")))
-    totals = rows.groupBy("_source").count().limit(MAX_SOURCES + 1).toArrow().sort_by("_source")
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
+    totals = rows.groupBy("_source").count().toArrow().sort_by("_source")
     sources, counts = totals["_source"].combine_chunks(), totals["count"].to_numpy()
     if weights:
         least = min((w for w in weights.values() if w > 0), default=1.0)
