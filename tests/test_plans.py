@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tidemark.jobs import changes, reports, replication
 
 
@@ -61,3 +63,16 @@ def test_no_cross_joins_and_partial_aggregation(spark, small):
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     p = plan(changes.latest_by_offset(spark, small))
     assert p.count("SortAggregate") + p.count("HashAggregate") + p.count("ObjectHashAggregate") >= 2
+
+
+def test_upsert_run_looks_up_changed_keys_before_any_shuffle(spark, tmp_path):
+    from tidemark.sinks.commits import CommitStore, read_versioned
+
+    store = CommitStore(spark, str(tmp_path / "replica"))
+    rows = spark.range(1000).selectExpr("id", "'n' as name", "'e' as email", "id as last_ts", "id as last_seq", "false as deleted")
+    for n in (0, 1):
+        store.write(rows, n, snapshot=n == 0)
+    lines = plan(read_versioned(store, only_keys=F.broadcast(spark.range(5)))).splitlines()
+    semi_join = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    assert any("WindowGroupLimit" in line for line in lines[:semi_join])  # a plan reads from the bottom up
+    assert not any("hashpartitioning" in line for line in lines[semi_join:])

@@ -21,10 +21,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import apply as A
@@ -115,11 +114,11 @@ class ReplicaStore:
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (commit={n})" for n in new))
                 seen.update(new)
 
-    def record_lineage(self, n: int, taken: DataFrame, progress: DataFrame) -> None:
+    def record_lineage(self, n: int, taken: int, written: int, progress: int) -> None:
         """Rows that the run of commit ``n`` read and wrote, by dataset; a repeated run rewrites its own."""
-        datasets = [("input", "log", taken), ("output", "replica", self.replica.read_commit(n)), ("output", "progress", progress)]
-        counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(role).alias("role"), F.lit(name).alias("dataset"), "rows") for role, name, df in datasets]
-        self.lineage.write(reduce(DataFrame.union, counts).coalesce(1), n)
+        counts = [("input", "log", taken), ("output", "replica", written), ("output", "progress", progress)]
+        rows = F.array(*[F.struct(F.lit(role).alias("role"), F.lit(name).alias("dataset"), F.lit(n).cast("bigint").alias("rows")) for role, name, n in counts])
+        self.lineage.write(self.spark.range(1).coalesce(1).select(F.inline(rows)), n)
 
 
 def collapse_stored(stored: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
@@ -133,7 +132,7 @@ def collapse_stored(stored: DataFrame, spec: TableSpec = ACCOUNTS) -> DataFrame:
 
 def _progress_update(progress: DataFrame, table: str, mark: int) -> DataFrame:
     """Progress rows with ``table``'s rows replaced by one row holding ``mark``, stamped now."""
-    new = progress.sparkSession.createDataFrame([(mark,)], "last_ts bigint")
+    new = progress.sparkSession.range(1).select(F.lit(mark).cast("bigint").alias("last_ts"))
     return WM.upsert_watermark(progress, table, new, stamp="updated_at")
 
 
@@ -158,15 +157,17 @@ def replicate_batch(
     n = store.progress.latest()
     progress = store.progress_at(n)
     mark = WM.stored_watermark(progress, table)
+    read, written = Observation(), Observation()
     if policy == "delete_insert":
-        taken = E.since(log, mark)
+        taken = E.since(log, mark).observe(read, F.count(F.lit(1)).alias("rows"))
         inc = E.drop_invalid(E.flatten(taken, spec, "coalesce"), spec, require_op=False)
     elif policy == "upsert":
-        taken = log if lookback_ms is None else E.since(log, mark - lookback_ms)
+        taken = (log if lookback_ms is None else E.since(log, mark - lookback_ms)).observe(read, F.count(F.lit(1)).alias("rows"))
         inc = E.drop_invalid(E.flatten(E.only_ops(taken, ops) if ops else taken, spec, "row"), spec, require_op=True)
     else:
         raise ValueError(f"unknown policy {policy!r}")
     # the run's winners feed the mark, the key check and the write: compute them once
+    # (the rows read and written are counted on the way, by the jobs that run anyway)
     winners = L.latest_per_key(inc, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         got = winners.agg(F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("keys")).first()
@@ -177,23 +178,22 @@ def replicate_batch(
             current = read_keyed(store.replica, n, spec, only_keys=broadcast_if_small(touched))
             emptied = winners.where(F.col("op") == "d").select(*spec.key)
             after = A.delete_insert(current, winners, spec)
-            store.replica.write(keyed_delta(after, touched, spec, emptied=emptied), n + 1)
+            delta = keyed_delta(after, touched, spec, emptied=emptied)
         else:
-            stored = read_versioned(store.replica, n, spec, include_deleted=True)
-            stored = stored.join(broadcast_if_small(winners.select(*spec.key)), list(spec.key), "left_semi")
+            stored = read_versioned(store.replica, n, spec, include_deleted=True, only_keys=broadcast_if_small(winners.select(*spec.key)))
             stored = stored.select(*spec.key, F.struct("last_ts", "last_seq").alias("_stored"))
             newer = F.coalesce(F.struct("ts_ms", "seq") > F.col("_stored"), F.lit(True))
             delta = winners.join(stored, list(spec.key), "left").where(newer).select(
                 *spec.columns, F.col("ts_ms").alias("last_ts"), F.col("seq").alias("last_seq"), (F.col("op") == "d").alias("deleted")
             )
-            if got["max_ts"] <= mark and delta.isEmpty():
+            if (got["max_ts"] is None or got["max_ts"] <= mark) and delta.isEmpty():
                 return RunResult(None, mark, False)
-            store.replica.write(delta, n + 1)
+        store.replica.write(delta.observe(written, F.count(F.lit(1)).alias("rows")), n + 1)
     finally:
         winners.unpersist()
     new_mark = max(mark, int(got["max_ts"])) if got["max_ts"] is not None else mark
     new_progress = _progress_update(progress, table, new_mark)
-    store.record_lineage(n + 1, taken, new_progress)
+    store.record_lineage(n + 1, read.get["rows"], written.get["rows"], new_progress.count())
     store.progress.write(new_progress, n + 1, snapshot=True)
     store.sync_catalog()
     if observations is not None:

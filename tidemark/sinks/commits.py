@@ -169,17 +169,27 @@ class CommitStore:
         return self.spark.read.option("basePath", self.root).parquet(*[self.path(c) for c in done if c >= start])
 
 
-def read_versioned(store: CommitStore, n: int | None = None, spec: TableSpec = ACCOUNTS, include_deleted: bool = False) -> DataFrame:
+def _of_keys(rows: DataFrame, only_keys: DataFrame | None, spec: TableSpec) -> DataFrame:
+    """Rows of some keys alone, found where the rows are read; all rows without ``only_keys``."""
+    keys = list(spec.key)
+    return rows if only_keys is None else rows.join(only_keys.select(*keys), keys, "left_semi")
+
+
+def read_versioned(
+    store: CommitStore, n: int | None = None, spec: TableSpec = ACCOUNTS, include_deleted: bool = False, only_keys: DataFrame | None = None
+) -> DataFrame:
     """The upsert-maintained table at commit ``n``: latest version per key over commits ``<= n``.
 
-    Of equal versions the one stored first stays.
+    Of equal versions the one stored first stays.  ``only_keys`` restricts the
+    read to some keys before any shuffle, which is how a run looks up just
+    the rows it is about to change.
     """
     single = store.only_snapshot(n)
     if single is not None:
         # a snapshot holds one row per key already
-        best = store.read_commit(single)
+        best = _of_keys(store.read_commit(single), only_keys, spec)
         return best if include_deleted else best.where(~F.col("deleted"))
-    rows = store.read_upto(n).withColumn(COMMIT, -F.col(COMMIT))
+    rows = _of_keys(store.read_upto(n), only_keys, spec).withColumn(COMMIT, -F.col(COMMIT))
     best = latest_per_key(rows, spec, order=("last_ts", "last_seq", COMMIT)).drop(COMMIT)
     return best if include_deleted else best.where(~F.col("deleted"))
 
@@ -222,13 +232,8 @@ def read_keyed(
     keys = list(spec.key)
     single = store.only_snapshot(n)
     if single is not None:
-        rows = store.read_commit(single)
-        if only_keys is not None:
-            rows = rows.join(only_keys.select(*keys), keys, "left_semi")
-        return rows.where(F.col(PRESENT)).drop(PRESENT)
-    rows = store.read_upto(n)
-    if only_keys is not None:
-        rows = rows.join(only_keys.select(*keys), keys, "left_semi")
+        return _of_keys(store.read_commit(single), only_keys, spec).where(F.col(PRESENT)).drop(PRESENT)
+    rows = _of_keys(store.read_upto(n), only_keys, spec)
     newest = rows.withColumn("_newest", F.max(COMMIT).over(Window.partitionBy(*keys)))
     return newest.where((F.col(COMMIT) == F.col("_newest")) & F.col(PRESENT)).drop("_newest", COMMIT, PRESENT)
 
