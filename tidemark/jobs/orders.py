@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import envelope as E
 from tidemark.operators.sequence import neighbours
@@ -11,6 +12,7 @@ from tidemark.plans.batch import backfill_daily_upsert
 from tidemark.session import new_work_dir
 from tidemark.sinks.commits import CommitStore, read_versioned
 from tidemark.spec import TableSpec
+from tidemark.streaming.totals import maintain_totals
 from tidemark.tables import load
 
 ORDER_COLUMNS = (
@@ -18,6 +20,8 @@ ORDER_COLUMNS = (
     "ship_by", "carrier", "recipient", "city", "tags", "note", "modified_at",
 )
 ORDERS = TableSpec(key=("order_id",), payload=ORDER_COLUMNS, image_fields={c: c.upper() for c in ("order_id", *ORDER_COLUMNS)})
+#: What totals by account and currency need of an order.
+ORDER_AMOUNTS = TableSpec(key=("order_id",), payload=("account_id", "currency", "amount"), image_fields=ORDERS.image_fields)
 DAY_MS = 86_400_000
 
 
@@ -42,6 +46,12 @@ SELECT {", ".join(f"o.{c.upper()} AS {c}" for c in ORDERS.columns)}, ts_ms AS la
 """
 
 
+def keep_order_totals(envelopes: DataFrame, root: str, checkpoint: str, **options) -> StreamingQuery:
+    """Keep each account's number of orders and their total amount by currency, from a stream of order changes."""
+    by = {c: F.col(c) for c in ("account_id", "currency")}
+    return maintain_totals(envelopes, root, checkpoint, ORDER_AMOUNTS, by, {"amount": F.col("amount")}, **options)
+
+
 def lost_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Updates and deletes whose ``before`` image no other change of the order had produced by then.
 
