@@ -49,14 +49,20 @@ def relative_cutoff_col(interval: str) -> Column:
     return F.expr(f"unix_timestamp(current_timestamp() - INTERVAL {interval}) * 1000")
 
 
+#: JSON as the standard has it: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(value: Column) -> Column:
     """True when a text or its bytes are one JSON value in valid UTF-8, with nothing after it; false for null.
 
-    Wrapped in brackets, such a value is an array of one element.  Single
-    quotes pass, as Spark's parser takes them.
+    The parser stops at the end of a value, whatever follows.  So the value is
+    read as the first item of an array whose second and last is its own
+    checksum: that is only found there if the value ends where the text does.
     """
-    one = F.json_array_length(F.concat(F.lit("["), value.cast("string"), F.lit("]"))) == 1
-    return F.coalesce(F.is_valid_utf8(value) & one, F.lit(False))
+    mark = F.xxhash64(value).cast("string")
+    items = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(F.is_valid_utf8(value) & (F.size(items) == 2) & (items[1] == mark), F.lit(False))
 
 
 def is_json_object(value: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemark.operators import envelope as E
 from tidemark.sinks.commits import PRESENT, CommitStore, compact_after, first_stream_commit, read_keyed, stream_commit
 from tidemark.sinks.landing import HOUR_COLUMNS, with_hour_dirs
+from tidemark.sources.registry import decode_framed
 from tidemark.sources.topic import decode, split_parsable
 from tidemark.spec import ACCOUNT_IMAGE, ACCOUNTS, TableSpec
 from tidemark.streaming.current_state import LIVE_OPS, current_state, keep_state_on_disk
@@ -50,17 +51,20 @@ def _quarantine(bad: DataFrame, root: str, checkpoint: str, trigger: str, availa
 
 def land_changes(
     records: DataFrame, root: str, checkpoint: str, topic: str, image: T.StructType = ACCOUNT_IMAGE,
-    trigger: str = "60 seconds", available_now: bool = False, max_records: int = 500,
+    trigger: str = "60 seconds", available_now: bool = False, max_records: int = 500, schemas: dict[int, str] | None = None,
 ) -> list[StreamingQuery]:
     """Land a topic's changes once each under ``<root>/<topic>/year=/month=/day=/hour=`` of their record time.
 
+    Values are JSON, or with ``schemas`` Avro with a schema-registry header;
+    these are the schemas by number, and changes then keep their ``schema_id``.
+
     Waiting records are written at every trigger, in files of at most
     ``max_records``.  The file sink's own log makes a repeated micro-batch
     harmless.  Every task writes the hours of its own rows, so a busy hour
     needs no shuffle.
     """
-    changes, bad = decode(records, image, topic, objects=True)
-    rows = with_hour_dirs(changes.select("partition", "offset", "before", "after", "op", "ts_ms", "record_ts"), "record_ts")
+    changes, bad = decode(records, image, topic, objects=True) if schemas is None else decode_framed(records, schemas, image, topic)
+    rows = with_hour_dirs(changes.select("partition", "offset", *(["schema_id"] if schemas else []), "before", "after", "op", "ts_ms", "record_ts"), "record_ts")
     writer = rows.writeStream.format("parquet").partitionBy(*HOUR_COLUMNS).option("maxRecordsPerFile", max_records).option("path", f"{root}/{topic}")
     return [_start(writer, f"{checkpoint}/landed", trigger, available_now), _quarantine(bad, root, checkpoint, trigger, available_now)]
 
