@@ -44,6 +44,34 @@ def capture_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return SN.snapshot_diff(extracts(spark, folder), CONTACTS, "snap_id", "taken_at")
 
 
+#: Accounts whose contacts are compared as one range.
+ACCOUNTS_IN_RANGE = 64
+
+
+def capture_changed_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The same events, found by joining only those ranges of accounts whose digests differ."""
+    return SN.snapshot_diff(extracts(spark, folder), CONTACTS, "snap_id", "taken_at", key_range=F.floor(F.col("account_id") / ACCOUNTS_IN_RANGE))
+
+
+def _images(alias: str) -> str:
+    return f"CASE WHEN {alias}.account_id IS NOT NULL THEN struct_pack({', '.join(f'{c} := {alias}.{c}' for c in _ROW.split(', '))}) END"
+
+
+CAPTURE_CHANGED_RANGES_SQL = f"""
+WITH t AS (SELECT snap_id, MAX(taken_at) AS taken, LEAD(snap_id) OVER (ORDER BY snap_id) AS next FROM contact_snapshots GROUP BY snap_id),
+p AS (SELECT a.snap_id AS from_snap, a.next AS to_snap, b.taken FROM t a JOIN t b ON a.next = b.snap_id),
+o AS (SELECT p.from_snap, s.* FROM contact_snapshots s JOIN p ON s.snap_id = p.from_snap),
+n AS (SELECT p.from_snap, s.* FROM contact_snapshots s JOIN p ON s.snap_id = p.to_snap),
+j AS (SELECT COALESCE(o.from_snap, n.from_snap) AS from_snap, COALESCE(o.account_id, n.account_id) AS account_id, COALESCE(o.contact_no, n.contact_no) AS contact_no,
+             {_images("o")} AS before, {_images("n")} AS after
+      FROM o FULL JOIN n ON o.from_snap = n.from_snap AND o.account_id = n.account_id AND o.contact_no = n.contact_no)
+SELECT from_snap, to_snap, account_id, contact_no, CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END AS op,
+       epoch_us(taken) // 1000 AS ts_ms, before, after
+FROM j JOIN p USING (from_snap) WHERE before IS DISTINCT FROM after
+"""
+CAPTURE_SNAPSHOT_DIFF_SQL = CAPTURE_CHANGED_RANGES_SQL
+
+
 def capture_and_land(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot, diff, name the topic and land the events hourly by change time; read back."""
     events = SN.capture_events(extracts(spark, folder), CONTACTS, "snap_id", "taken_at")

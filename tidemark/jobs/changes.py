@@ -185,7 +185,7 @@ READ_WATERMARK_SQL = "SELECT table_name, COALESCE(MAX(last_ts), 0) AS last_ts FR
 def next_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts mark after the next increment."""
     mark = accounts_mark(spark, folder)
-    inc = E.since(change_log(spark, folder), mark).where(E.envelope_key(ACCOUNTS).isNotNull())
+    inc = E.since(change_log(spark, folder), mark).where(E.image_value(ACCOUNTS, "id", "coalesce").isNotNull())
     return WM.high_water(inc, mark, name="last_ts")
 
 

@@ -47,14 +47,44 @@ def extract_pairs(extracts: DataFrame, snap_col: str = "snap_id", time_col: str
     )
 
 
+def row_digest(spec: TableSpec, seed: int) -> Column:
+    """Hash of a row's columns in which nulls count, also within arrays; rows that differ in any column differ in it."""
+    parts = []
+    for c in spec.columns:
+        whole = F.to_json(F.struct(c), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        parts += [F.when(F.typeof(c).rlike("[<(]") & ~F.typeof(c).startswith("decimal"), whole), F.col(c).isNull(), F.col(c)]
+    return F.xxhash64(F.lit(seed), *parts)
+
+
+def changed_ranges(extracts: DataFrame, pairs: DataFrame, key_range: Column, spec: TableSpec = CONTACTS, snap_col: str = "snap_id") -> DataFrame:
+    """Key ranges whose rows differ between an extract and the next: ``from_snap``, ``_range``.
+
+    A range is compared by its number of rows and two combined hashes of
+    them, which do not depend on their order and are put together before the
+    shuffle; so all that moves is one row for each task, extract and range.
+    """
+    combined = [F.count(F.lit(1)).alias("rows"), *[F.bit_xor(row_digest(spec, seed)).alias(f"h{seed}") for seed in (1, 2)]]
+    digests = extracts.groupBy(snap_col, key_range.alias("_range")).agg(*combined).select(snap_col, "_range", F.struct("rows", "h1", "h2").alias("digest"))
+    # every digest stands for the older extract of one pair and for the newer of another
+    older = digests.join(pairs, snap_col).select(F.col(snap_col).alias("from_snap"), "_range", F.col("digest").alias("old"), F.lit(None).cast(digests.schema["digest"].dataType).alias("new"))
+    newer = digests.join(pairs.select(F.col(snap_col).alias("from_snap"), F.col("_next_snap").alias(snap_col)), snap_col)
+    both = older.unionByName(newer.select("from_snap", "_range", F.lit(None).cast(digests.schema["digest"].dataType).alias("old"), F.col("digest").alias("new")))
+    return both.groupBy("from_snap", "_range").agg(F.max("old").alias("old"), F.max("new").alias("new")).where(~F.col("old").eqNullSafe(F.col("new"))).select("from_snap", "_range")
+
+
 def snapshot_diff(
-    extracts: DataFrame, spec: TableSpec = CONTACTS, snap_col: str = "snap_id", time_col: str = "taken_at"
+    extracts: DataFrame, spec: TableSpec = CONTACTS, snap_col: str = "snap_id", time_col: str = "taken_at", key_range: Column | None = None
 ) -> DataFrame:
     """Change events between each extract and the next one, on the spec's key.
 
     Columns: ``from_snap, to_snap, <key>, op, ts_ms, before, after``.  Null
     equals null, arrays compare in order, decimals by value; rows equal in
     every column give no event.
+
+    With ``key_range``, an expression over the key that puts rows into
+    ranges, digests of the ranges are compared first and only the rows of
+    differing ranges are joined.  That takes a second scan and saves the
+    shuffle of all that stayed as it was.
     """
     keys = list(spec.key)
     pairs = local_if_small(extract_pairs(extracts, snap_col, time_col).where(F.col("_next_snap").isNotNull()))
@@ -72,6 +102,9 @@ def snapshot_diff(
         *[F.col(c).alias(f"n_{c}") for c in spec.columns],
         *[F.col(k) for k in keys],
     )
+    if key_range is not None:
+        changed = local_if_small(changed_ranges(extracts, pairs, key_range, spec, snap_col))
+        older, newer = (side.withColumn("_range", key_range).join(changed, ["from_snap", "_range"], "left_semi").drop("_range") for side in (older, newer))
     j = older.join(newer, ["from_snap", *keys], "full_outer")
     has_old = F.col(f"o_{keys[0]}").isNotNull()
     has_new = F.col(f"n_{keys[0]}").isNotNull()

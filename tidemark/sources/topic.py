@@ -121,26 +121,3 @@ def partition_counts(records: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
-
-
-def decode_avro(records: DataFrame, avro_schema_json: str, topic: str | None = None) -> DataFrame:
-    """Topic records whose values are Avro (no schema-registry framing) -> envelopes.
-
-    Needs Spark's Avro module on the classpath (``--packages
-    org.apache.spark:spark-avro_2.13:<version>``); ``PERMISSIVE`` mode turns
-    undecodable values into null envelopes instead of failing the job.
-    """
-    from pyspark.sql.avro.functions import from_avro
-
-    if topic is not None:
-        records = records.where(F.col("topic") == F.lit(topic))
-    env = F.col("_env")
-    decoded = records.where(F.col("value").isNotNull()).withColumn(
-        "_env", from_avro(F.col("value"), avro_schema_json, {"mode": "PERMISSIVE"})
-    )
-    return decoded.select(
-        "topic", "partition", "offset",
-        env.getField("before").alias("before"), env.getField("after").alias("after"),
-        env.getField("op").alias("op"), env.getField("ts_ms").alias("ts_ms"),
-        F.col("timestamp").alias("record_ts"),
-    )
