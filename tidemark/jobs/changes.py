@@ -15,6 +15,7 @@ from tidemark.functions.scalar import relative_cutoff_ms
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
 from tidemark.operators import watermark as WM
+from tidemark.operators.as_of import DAY_MS, states_as_of
 from tidemark.spec import ACCOUNTS
 from tidemark.tables import load
 
@@ -269,3 +270,20 @@ def state_as_of_relative(
 
 
 STATE_AS_OF_RELATIVE_SQL = _as_of_sql(1774000800000, "state as of 2 hours ago")
+
+
+def daily_account_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The account table as it stood at the start of every UTC day on which something changed."""
+    changes = E.flatten(change_log(spark, folder), ACCOUNTS).where("id is not null")
+    days = changes.select((F.floor(F.col("ts_ms") / DAY_MS) * DAY_MS).alias("cutoff_ms")).distinct()
+    return states_as_of(changes, days).select("cutoff_ms", "id", "name", "email")
+
+
+DAILY_ACCOUNT_STATES_SQL = f"""
+WITH c AS (SELECT * FROM ({FLAT_ROW_SQL}) WHERE id IS NOT NULL),
+d AS (SELECT DISTINCT ts_ms // {DAY_MS} * {DAY_MS} AS cutoff_ms FROM c)
+SELECT cutoff_ms, id, name, email FROM (
+  SELECT d.cutoff_ms, c.*, ROW_NUMBER() OVER (PARTITION BY cutoff_ms, id ORDER BY ts_ms DESC, seq DESC) AS rn
+  FROM c JOIN d ON c.ts_ms < d.cutoff_ms)
+WHERE rn = 1 AND op IN ('r', 'c', 'u')
+"""

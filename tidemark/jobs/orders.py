@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import envelope as E
+from tidemark.operators.as_of import with_version_at
 from tidemark.operators.sequence import neighbours
 from tidemark.plans.batch import backfill_daily_upsert
 from tidemark.session import new_work_dir
@@ -46,6 +47,26 @@ SELECT {", ".join(f"o.{c.upper()} AS {c}" for c in ORDERS.columns)}, ts_ms AS la
 """
 
 
+def orders_with_account_at_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order change with the name and e-mail that its account had at that moment; null where it did not exist."""
+    log = load(spark, folder, "orders_change_log").dropDuplicates(["seq"])
+    asked = log.select("seq", E.image_value(ORDERS, "order_id").alias("order_id"), E.image_value(ORDERS, "account_id").alias("account_id"), "ts_ms")
+    accounts = E.flatten(E.only_ops(load(spark, folder, "change_events"), ("r", "c", "u", "d")))
+    there = F.col("version.op") != "d"
+    values = {"account_name": "version.name", "account_email": "version.email", "account_since": "version.ts_ms"}
+    return with_version_at(asked, "account_id", accounts).select(*asked.columns, *[F.when(there, F.col(c)).alias(name) for name, c in values.items()])
+
+
+ORDERS_WITH_ACCOUNT_AT_CHANGE_SQL = """
+WITH o AS (SELECT DISTINCT ON (seq) seq, CASE WHEN after IS NOT NULL THEN after ELSE before END AS o, ts_ms FROM orders_change_log),
+a AS (SELECT CASE WHEN after IS NOT NULL THEN after ELSE before END AS a, op, ts_ms, seq FROM change_events WHERE op IN ('r', 'c', 'u', 'd')),
+v AS (SELECT a.ID AS id, ts_ms, arg_max((a, op), seq) AS v FROM a WHERE a.ID IS NOT NULL GROUP BY ALL),
+j AS (SELECT o.*, v.v[1] AS a, v.ts_ms AS since, v.v[2] <> 'd' AS there FROM o ASOF LEFT JOIN v ON o.o.ACCOUNT_ID = v.id AND o.ts_ms >= v.ts_ms)
+SELECT seq, o.ORDER_ID AS order_id, o.ACCOUNT_ID AS account_id, ts_ms, CASE WHEN there THEN a.NAME END AS account_name,
+       CASE WHEN there THEN a.EMAIL END AS account_email, CASE WHEN there THEN since END AS account_since FROM j
+"""
+
+
 def keep_order_totals(envelopes: DataFrame, root: str, checkpoint: str, **options) -> StreamingQuery:
     """Keep each account's number of orders and their total amount by currency, from a stream of order changes."""
     by = {c: F.col(c) for c in ("account_id", "currency")}
