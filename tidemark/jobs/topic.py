@@ -6,12 +6,15 @@ Records carry the columns of Spark's Kafka source, so the same code runs on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
+from tidemark.operators.as_of import DAY_MS
+from tidemark.operators.sequence import neighbours, prior_max
+from tidemark.operators.sizing import broadcast_if_small
 from tidemark.session import new_work_dir
 from tidemark.sinks import landing as LD
 from tidemark.sources import topic as TP
@@ -225,9 +228,9 @@ FROM c LEFT JOIN e ON c.topic = e.topic AND c.partition = e.partition
 
 def offset_resets(spark: SparkSession, folder: str) -> DataFrame:
     """Commits whose offset fell below the group's previous commit on the same partition."""
-    commits = load(spark, folder, "consumer_commits")
-    w = Window.partitionBy("group_id", "topic", "partition").orderBy("commit_ts", "committed_offset")
-    prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(w))
+    commits = load(spark, folder, "consumer_commits").withColumn("_at", F.unix_millis("commit_ts"))
+    prev = neighbours(commits, ["group_id", "topic", "partition"], ["_at", "commit_ts", "committed_offset"], [], DAY_MS, next=None)
+    prev = prev.withColumn("previous_offset", F.col("_prev.committed_offset"))
     resets = prev.where(F.col("committed_offset") < F.col("previous_offset"))
     return resets.select(
         "group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_offset",
@@ -241,3 +244,46 @@ WITH p AS (SELECT *, LAG(committed_offset) OVER (PARTITION BY group_id, topic, p
 SELECT group_id, topic, partition, commit_ts, committed_offset, previous_offset, previous_offset - committed_offset AS rewound
 FROM p WHERE committed_offset < previous_offset
 """
+
+
+#: Offsets of a partition that are scanned as one piece.
+OFFSETS_A_SCAN = 1_000_000
+
+
+def reading_delays(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """When each group had read each record of the partitions it reads: ``read_at`` (ms), null if it never did, and ``delay_ms``.
+
+    A record is read by the earliest commit of a greater offset.  Records and
+    commits are lined up by falling offset and scanned once for the earliest
+    commit so far; a busy partition is scanned in pieces.
+    """
+    pair = ["group_id", "topic", "partition"]
+    commits = commits.select(*pair, (-2 * F.col("committed_offset")).alias("place"), (-F.unix_millis("commit_ts")).alias("earliest"), F.lit(None).cast("timestamp").alias("timestamp"))
+    readers = broadcast_if_small(commits.select(*pair).distinct())
+    # a commit of the next offset comes just before the record
+    asked = records.select("topic", "partition", "offset", "timestamp").join(readers, ["topic", "partition"])
+    asked = asked.select(*pair, (-2 * F.col("offset") - 1).alias("place"), F.lit(None).cast("bigint").alias("earliest"), "timestamp")
+    found = prior_max(commits.unionByName(asked), pair, "place", "earliest", 2 * OFFSETS_A_SCAN, name="_read").where("timestamp is not null")
+    read_at = -F.col("_read")
+    return found.select(*pair, "timestamp", read_at.alias("read_at"), F.when(read_at.isNotNull(), F.greatest(read_at - F.unix_millis("timestamp"), F.lit(0))).alias("delay_ms"))
+
+
+def consumer_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer group, topic partition and UTC day: how long records waited until the group had read them."""
+    delays = reading_delays(records(spark, folder), load(spark, folder, "consumer_commits"))
+    return delays.groupBy("group_id", "topic", "partition", F.date_format("timestamp", "yyyy-MM-dd").alias("day")).agg(
+        F.count("*").alias("records"), F.count_if(F.col("read_at").isNull()).alias("unread"), F.avg("delay_ms").alias("avg_delay_ms"), F.max("delay_ms").alias("max_delay_ms")
+    )
+
+
+CONSUMER_DELAY_SQL = """
+WITH g AS (SELECT DISTINCT group_id, topic, partition FROM consumer_commits),
+r AS (SELECT g.group_id, t.topic, t.partition, t.timestamp,
+             (SELECT MIN(c.commit_ts) FROM consumer_commits c WHERE c.group_id = g.group_id AND c.topic = t.topic AND c.partition = t.partition
+              AND c.committed_offset > t."offset") AS read_at
+      FROM topic_records t JOIN g ON g.topic = t.topic AND g.partition = t.partition),
+d AS (SELECT *, GREATEST(epoch_us(read_at) // 1000 - epoch_us(timestamp) // 1000, 0) AS delay FROM r)
+SELECT group_id, topic, partition, strftime(timestamp, '%Y-%m-%d') AS day, COUNT(*) AS records, COUNT(*) FILTER (WHERE read_at IS NULL) AS unread,
+       AVG(delay) FILTER (WHERE read_at IS NOT NULL) AS avg_delay_ms, MAX(delay) FILTER (WHERE read_at IS NOT NULL) AS max_delay_ms
+FROM d GROUP BY ALL
+"""
