@@ -15,9 +15,11 @@ from tidemark.operators import latest as L
 from tidemark.operators.as_of import DAY_MS
 from tidemark.operators.sequence import neighbours, prior_max
 from tidemark.operators.sizing import broadcast_if_small
+from tidemark.plans import catalog as C
 from tidemark.session import new_work_dir
 from tidemark.sinks import landing as LD
 from tidemark.sources import topic as TP
+from tidemark.sources.fields import field_history
 from tidemark.spec import ACCOUNTS, TableSpec
 from tidemark.tables import load
 
@@ -203,6 +205,29 @@ FROM i
 """
 
 
+def topic_schema_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of every source table as the raw topics show them, stored as tables; misfits are stored with their first record."""
+    root = new_work_dir(spark, "schema-history")
+    C.ensure_database(spark, "cdc")
+    C.save_table(field_history(records(spark, folder)), "cdc.topic_fields", f"{root}/fields")
+    history = spark.table("cdc.topic_fields")
+    C.save_table(history.where("first_misfit is not null").select("topic", "field", "types", "first_misfit.*"), "cdc.topic_field_misfits", f"{root}/misfits")
+    return history.drop("first_misfit")
+
+
+TOPIC_SCHEMA_HISTORY_SQL = """
+WITH p AS (SELECT topic, partition, "offset", timestamp, TRY(decode(value)::JSON) AS j FROM topic_records WHERE value IS NOT NULL),
+i AS (SELECT *, UNNEST([j->'$.before', j->'$.after']) AS image FROM p WHERE json_type(j) = 'OBJECT'),
+f AS (SELECT topic, partition, "offset", timestamp, image, UNNEST(json_keys(image)) AS field FROM i WHERE json_type(image) = 'OBJECT'),
+t AS (SELECT *, CASE json_type(json_extract(image, concat('$."', field, '"'))) WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+                WHEN 'DOUBLE' THEN 'decimal' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' END AS type FROM f),
+g AS (SELECT topic, field, COALESCE(list_sort(list(DISTINCT type) FILTER (WHERE type IS NOT NULL)), []) AS types,
+             COUNT(DISTINCT (partition, "offset")) AS records, MIN(timestamp) AS first_seen, MAX(timestamp) AS last_seen FROM t GROUP BY ALL)
+SELECT topic, field, types, CASE WHEN len(types) = 1 THEN types[1] WHEN types = ['decimal', 'integer'] THEN 'decimal' ELSE 'string' END AS read_as,
+       records, first_seen, last_seen FROM g
+"""
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per group and topic partition: log end offset, committed offset and the gap."""
     ends = records(spark, folder).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
