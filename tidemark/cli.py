@@ -19,7 +19,7 @@ import argparse
 from tidemark.plans import batch as B
 from tidemark.plans import catalog as C
 from tidemark.session import build_session
-from tidemark.sources.change_log import read_log, stream_log
+from tidemark.sources.change_log import stream_log
 from tidemark.spec import STREAM_LOG_SCHEMA
 from tidemark.streaming import replicate as R
 from tidemark.streaming import topics as S
@@ -46,9 +46,7 @@ def ensure_store(spark, root: str, policy: str, database: str | None) -> B.Repli
 def run_batch(args) -> None:
     spark = build_session(app="tidemark-batch")
     store = ensure_store(spark, args.store, args.policy, args.database)
-    result = B.replicate_batch(
-        spark, read_log(spark, args.log), store, args.table, args.policy, lookback_ms=int(args.lookback_hours * 3_600_000)
-    )
+    result = B.replicate_landed(spark, args.log, store, args.table, args.policy, lookback_ms=int(args.lookback_hours * 3_600_000))
     if args.database and args.policy == "delete_insert" and result.commit is not None:
         C.publish_view(spark, f"{args.database}.{args.table}_view", store.replica.root, replace=False)
     if args.compact_every and result.applied and store.deltas_since_snapshot() >= args.compact_every:

@@ -33,6 +33,7 @@ from tidemark.operators import watermark as WM
 from tidemark.operators.sizing import broadcast_if_small, local_if_small
 from tidemark.plans.catalog import table_location
 from tidemark.sinks.commits import CommitStore, as_keyed_rows, keyed_delta, read_keyed, read_versioned, same_path
+from tidemark.sources.change_log import read_log_after
 from tidemark.spec import ACCOUNTS, TableSpec
 
 PROGRESS_COLUMNS = ("table_name", "last_ts", "updated_at")
@@ -201,6 +202,17 @@ def replicate_batch(
     return RunResult(n + 1, new_mark, True)
 
 
+def replicate_landed(spark: SparkSession, path: str, store: ReplicaStore, table: str = "accounts", policy: str = "upsert", lookback_ms: int = 0, **options) -> RunResult:
+    """One incremental run over a landed log that opens only files with changes after the stored mark, less the lookback.
+
+    What the files hold is noted under the store's root, so every file is
+    looked into once, whichever run comes first.
+    """
+    mark = WM.stored_watermark(store.progress_at(), table)
+    log = read_log_after(spark, path, mark - lookback_ms, CommitStore(spark, f"{store.root}/log-files"))
+    return replicate_batch(spark, log, store, table, policy, lookback_ms, **options)
+
+
 def read_replica(store: ReplicaStore, policy: str, commit: int | None = None, include_deleted: bool = False) -> DataFrame:
     """The replica at a commit (default: newest committed)."""
     if policy == "delete_insert":

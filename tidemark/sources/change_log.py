@@ -9,9 +9,13 @@ hour directories appear.
 
 from __future__ import annotations
 
+from urllib.parse import unquote  # Spark names files as URIs
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sinks.commits import CommitStore
 from tidemark.spec import CHANGE_LOG_SCHEMA
 
 LANDING_COLUMNS = ("year", "month", "day", "hour")
@@ -45,3 +49,31 @@ def stream_log(
     """The landed log as a stream: a file source taking at most ``max_files`` new files per micro-batch."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files)).parquet(path)
+
+
+def index_files(log: DataFrame, index: CommitStore) -> None:
+    """Note the range of change times of every file of a landed log that ``index`` does not know yet.
+
+    Landed files never change, so each is looked into once.  All that is
+    stored of it is its name, ``low`` and ``high``.
+    """
+    n = index.latest()
+    known = set() if n is None else {r["file"] for r in index.read_upto(n).select("file").collect()}
+    new = [f for f in log.inputFiles() if f not in known]
+    if new:
+        rows = log.sparkSession.read.schema("ts_ms bigint").parquet(*map(unquote, new))
+        ranges = rows.groupBy(F.input_file_name().alias("file")).agg(F.min("ts_ms").alias("low"), F.max("ts_ms").alias("high"))
+        index.write(ranges.coalesce(1), 0 if n is None else n + 1)
+
+
+def read_log_after(spark: SparkSession, path: str, mark: int, index: CommitStore) -> DataFrame:
+    """The landed log's changes after ``mark``, from the files that hold any.
+
+    Folders tell when a change landed, not when it was made; with the index a
+    run opens neither hours that are done with nor misses late changes.
+    """
+    log = read_log(spark, path)
+    index_files(log, index)
+    files = [r["file"] for r in index.read_upto().where(F.col("high") > mark).select("file").collect()] if index.latest() is not None else []
+    picked = spark.read.schema(log.schema).option("basePath", path).parquet(*map(unquote, files)) if files else log.where(F.lit(False))
+    return picked.where(F.col("ts_ms") > mark)
