@@ -24,6 +24,10 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
 #: Candidates for credentials: runs of at least eight letters, digits and joining marks with a letter and a digit.
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+"
+#: E-mail addresses are matched along with them, so that no part of one is a candidate; spans of the other kinds have no letters.
+CANDIDATE_OR_EMAIL = f"{PATTERNS['email']}|{CANDIDATE}"
+#: Matches whose positions are summed up in one go.
+PIECE = 256
 #: Words that name a credential just before it.
 GAZETTEER = "password passwd pwd passphrase secret token bearer apikey api_key api-key access_key private_key credential auth pin passwort contraseña clave".split()
 CONTEXT_CHARS = 24
@@ -33,19 +37,37 @@ BELIEFS = ({1: 0.45, 0: 0.53, -1: 0.02}, {1: 0.02, 0: 0.68, -1: 0.3})
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
+def running_sums(numbers: Column) -> Column:
+    """Sum of the numbers before each one of an array.
+
+    Every step of a fold copies what it has gathered.  So the array is cut
+    into pieces, and a fold gathers the sums of one piece, or one sum a piece.
+    """
+
+    def sums(items: Column, first: Column) -> Column:
+        return F.aggregate(items, F.array(first), lambda out, n: F.array_append(out, F.element_at(out, -1) + n))
+
+    def pieces(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(PIECE)), lambda at: F.slice(items, at, PIECE))
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b))
+        each = F.zip_with(parts, sums(totals, F.lit(0)), lambda part, first: sums(F.coalesce(part, F.array().cast("array<int>")), first))
+        return F.flatten(F.transform(F.slice(each, 1, F.size(parts)), lambda x: F.slice(x, 1, F.size(x) - 1)))
+
+    return let(numbers, lambda items: F.when(F.size(items) == 0, items).otherwise(let(pieces(items), joined)))
+
+
 def spans(text: Column, pattern: str) -> Column:
     """Matches from left to right as structs: ``start`` and ``end`` (code points, end exclusive), ``value``, ``lead`` (text just before)."""
     between, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,lead:string>>")
+    pairs = F.filter(F.arrays_zip(between.alias("before"), hits.alias("value")), lambda x: x["value"].isNotNull())
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["before"])
-        end = start + F.length(x["value"])
-        one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["before"], F.lit(CONTEXT_CHARS)).alias("lead"))
-        return F.struct(end.alias("at"), F.array_append(state["found"], one).alias("found"))
+    def one(x: Column, at: Column) -> Column:
+        start = at + F.length(x["before"])
+        return F.struct(start.alias("start"), (start + F.length(x["value"])).alias("end"), x["value"].alias("value"), F.right(x["before"], F.lit(CONTEXT_CHARS)).alias("lead"))
 
-    pairs = F.filter(F.arrays_zip(between.alias("before"), hits.alias("value")), lambda x: x["value"].isNotNull())
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda state: state["found"])
+    return let(pairs, lambda found: F.zip_with(found, running_sums(F.transform(found, lambda x: F.length(x["before"]) + F.length(x["value"]))), one))
 
 
 def luhn(digits: Column) -> Column:
@@ -166,14 +188,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         found = F.transform(valid, lambda x: F.struct(x["start"].alias("start"), F.lit(i).alias("kind"), x["end"].alias("end")))
         return F.when(text.rlike(NEEDS[kind]), found).otherwise(none)
 
-    candidates = F.when(text.rlike("[0-9]"), spans(text, CANDIDATE)).otherwise(F.array().cast("array<struct<start:int,end:int,value:string,lead:string>>"))
+    in_text = F.filter(spans(text, CANDIDATE_OR_EMAIL), lambda x: ~F.contains(x["value"], F.lit("@")))
+    candidates = F.when(text.rlike("[0-9]"), in_text).otherwise(F.array().cast("array<struct<start:int,end:int,value:string,lead:string>>"))
     rows = docs.select("doc_id", F.array_sort(F.concat(*[base(i, kind) for i, kind in enumerate(PATTERNS)])).alias("base"), candidates.alias("candidates"))
     rows = stored(rows, "spans")
-
-    def clear(x: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"]))
-
-    rows = rows.withColumn("candidates", F.filter("candidates", clear))
     credential = learn_credentials(rows.select(F.explode("candidates").alias("c")))
     found = rows.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id()))
     marked = found.select("_row", F.explode("candidates").alias("c")).where(credential)
@@ -202,4 +220,5 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[count(i).alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)],
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.concat("base", "added")).alias("spans"),
+        F.size("added").cast("bigint").alias("n_secret"),
     )
