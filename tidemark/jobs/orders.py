@@ -12,7 +12,8 @@ from tidemark.operators.sequence import neighbours
 from tidemark.plans.batch import backfill_daily_upsert
 from tidemark.session import new_work_dir
 from tidemark.sinks.commits import CommitStore, read_versioned
-from tidemark.spec import TableSpec
+from tidemark.spec import ACCOUNTS, TableSpec
+from tidemark.streaming.together import read_together, replicate_together
 from tidemark.streaming.totals import maintain_totals
 from tidemark.tables import load
 
@@ -73,6 +74,26 @@ def keep_order_totals(envelopes: DataFrame, root: str, checkpoint: str, **option
     return maintain_totals(envelopes, root, checkpoint, ORDER_AMOUNTS, by, {"amount": F.col("amount")}, **options)
 
 
+#: What the serving table of orders shows of an order, and the accounts it takes names from.
+SERVED = {
+    "orders": TableSpec(key=("order_id",), payload=("account_id", "status", "amount"), image_fields=ORDERS.image_fields),
+    "accounts": ACCOUNTS,
+}
+
+
+def keep_orders_and_accounts(orders: DataFrame, accounts: DataFrame, root: str, checkpoint: str, **options) -> StreamingQuery:
+    """Keep replicas of orders and accounts at one source time, from streams of their changes."""
+    return replicate_together({"orders": (orders, SERVED["orders"]), "accounts": (accounts, SERVED["accounts"])}, root, checkpoint, **options)
+
+
+def read_orders_with_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Present orders with the present name and e-mail of their account, both at the common source time ``as_of``."""
+    as_of, tables = read_together(spark, root, SERVED)
+    accounts = tables["accounts"].select(F.col("id").alias("account_id"), F.col("name").alias("account_name"), F.col("email").alias("account_email"), F.lit(True).alias("found"))
+    joined = tables["orders"].join(accounts, "account_id", "left").withColumn("account_found", F.coalesce("found", F.lit(False)))
+    return joined.select("order_id", "account_id", "status", "amount", "account_name", "account_email", "account_found", F.lit(as_of).cast("bigint").alias("as_of"))
+
+
 def lost_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Updates and deletes whose ``before`` image no other change of the order had produced by then.
 

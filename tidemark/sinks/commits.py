@@ -96,11 +96,16 @@ def stream_commit(first: int, batch_id: int) -> int:
 
 
 class CommitStore:
-    """A table stored as numbered commit folders under one root."""
+    """A table stored as numbered commit folders under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``buckets``, a number and key columns, every commit is that many
+    files, each with the rows of one hash bucket of the key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: tuple[int, Sequence[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def path(self, n: int) -> str:
         return f"{self.root}/{COMMIT}={int(n)}"
@@ -114,6 +119,9 @@ class CommitStore:
 
     def write(self, df: DataFrame, n: int, snapshot: bool = False, by: Sequence[str] = ()) -> int:
         """Write commit ``n`` as a whole (a retry overwrites the same folder), in folders of the columns ``by``."""
+        if self.buckets:
+            count, keys = self.buckets
+            df = df.repartition(count, *keys).sortWithinPartitions(*keys)
         df.write.mode("overwrite").partitionBy(*by).parquet(self.path(n))
         if snapshot:
             self.mark(n, SNAPSHOT_MARKER)
