@@ -26,9 +26,14 @@ FRAMES = frozenset("html body main article".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
-JUNK_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])"
+JUNK_WORDS = (
+    r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
+    r"|newsletter|notices?|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|widget"
+)
+JUNK_NAME = re.compile(rf"(?<![a-z])(?:{JUNK_WORDS})(?![a-z])")
+#: Names made of such words and of words for a box alone.  Within an article only these count: "related-posts" is junk there, "related-work" a chapter.
+JUNK_BOX = re.compile(
+    rf"(?:^|(?<=\s))(?:(?:{JUNK_WORDS}|area|articles|bar|block|box|buttons?|container|content|inner|items?|left|links|list|outer|posts|right|section|top|wrap|wrapper|[0-9]+)(?:[_-]+|(?=\s|$)))+(?=\s|$)"
 )
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
@@ -42,14 +47,17 @@ MARKUP = re.compile(
 
 
 def is_junk(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element looks like one to leave out; a header counts as the article's own inside an article."""
+    """Whether an element looks like one to leave out; within an article a header is its own, and names have to leave no doubt."""
     if name in FRAMES:
         return False
     if name in DROPPED or name == "header" and not in_article:
         return True
     if not attributes:
         return False
-    return bool(HIDDEN.search(attributes)) or any(JUNK_NAME.search(x.lower()) for x in NAMES.findall(attributes))
+    names = [x.strip("\"' ").lower() for x in NAMES.findall(attributes)]
+    if in_article:
+        return bool(HIDDEN.search(attributes)) or any(JUNK_NAME.search(box.group()) for x in names for box in JUNK_BOX.finditer(x))
+    return bool(HIDDEN.search(attributes)) or any(map(JUNK_NAME.search, names))
 
 
 def parse(page: str) -> list[tuple[str, str, bool]]:
@@ -150,18 +158,32 @@ def learn_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[st
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """Text of the region with the greatest sum of word and tag scores, one line for each block; '' if there is none."""
+    """Text of the region with the greatest sum of word and tag scores, one line for each block; '' if there is none.
+
+    Tags with no words between them cost as much as the costliest of them,
+    so a gallery or an empty table does not cut an article in two.  A region
+    that reaches into a marked article takes all of it.
+    """
     parts = parse(page or "")
-    best = total = 0.0
+    best = total = run = 0.0
     start, region = 0, (0, 0)
     for i, (tag, text, _) in enumerate(parts):
-        total += weights.get(tag, -0.5) if tag else weights[""] * len(text.split())
+        if tag:
+            cost = min(run, weights.get(tag, -0.5))
+            total, run = total + cost - run, cost
+        elif words := len(text.split()):
+            total, run = total + weights[""] * words, 0.0
         if total <= 0:
-            total, start = 0.0, i + 1
+            total, start, run = 0.0, i + 1, 0.0
         elif total > best:
             best, region = total, (start, i + 1)
+    first, last = region
+    while 0 < first < last and parts[first][2] and parts[first - 1][2]:
+        first -= 1
+    while first < last < len(parts) and parts[last - 1][2] and parts[last][2]:
+        last += 1
     blocks = [[]]
-    for tag, text, _ in parts[slice(*region)]:
+    for tag, text, _ in parts[first:last]:
         if not tag:
             blocks[-1].append(text)
         elif tag == "br":
