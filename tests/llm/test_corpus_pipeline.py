@@ -2,7 +2,9 @@
 
 import random
 
-from corpus_pipeline import drop_benchmark_leaks, drop_boilerplate, keep_one_of_each
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_benchmark_leaks, drop_boilerplate, keep_one_of_each, run
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -31,3 +33,26 @@ def test_stages_judge_each_row_by_its_text(spark, small):
     leaking = [(None, f"{own[0]} {item}", "x"), (7, f"{item} {own[1]}", "x")]
     clean = drop_benchmark_leaks(spark, spark.createDataFrame(rows + leaking, SCHEMA), small)
     assert clean.columns == ["doc_id", "text", "source"] and texts(clean) == expected
+
+
+CLASHING = ["n_lines_removed", "_gone", "_row", "row", "doc", "_source", "_rank", "_part", "mix_slot", "fp", "component_id", "hash"]
+
+
+def test_stages_take_any_columns_and_no_rows(spark, small):
+    docs = spark.createDataFrame([(i, f"text number {i} of this test", f"s{i % 3}") for i in range(9)], SCHEMA)
+    docs = docs.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in CLASHING])
+    for name, stage in STAGES[1:]:
+        kept = stage(spark, docs, small)
+        assert kept.columns[: len(docs.columns)] == docs.columns or name == "source mixing"
+        rows = kept.collect()
+        assert rows and all(r[c] == f"{c} {r.doc_id}" for r in rows for c in CLASHING if c != "mix_slot" or name != "source mixing")
+        assert stage(spark, docs.limit(0), small).collect() == []
+
+
+def test_whole_run_keeps_clean_documents_once(spark, small):
+    found = run(spark, small).collect()
+    given = {r.doc_id: r for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    assert len({r.doc_id for r in found}) == len(found) > len(given) / 3
+    assert sorted(r.mix_position for r in found)[0] == 0 and len({r.mix_position for r in found}) == len(found)
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{small}/labels.parquet").collect()}
+    assert {labels[r.doc_id] for r in found if r.doc_id in labels} == {1}

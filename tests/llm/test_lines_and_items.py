@@ -14,7 +14,7 @@ SCHEMA = "doc_id bigint, text string, source string, line string"
 
 def test_lines_on_many_sites_stay_once(spark):
     rng = random.Random(2)
-    lines = [f"line {i}" for i in range(30)] + ["", "  ", " line 1 "]
+    lines = [f"line {i}" for i in range(30)] + ["", "  ", "\t", " line 1 ", "line 1\r", "\tline 2"]
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(1, 9))), f"s{rng.randrange(2 + i % 12)}", "x") for i in range(90)]
     rows += [(90, None, "s1", "x"), (91, "", None, "x"), (92, "line 1\nline 1", None, "x")]
     sites, first = {}, {}
@@ -30,12 +30,15 @@ def test_lines_on_many_sites_stay_once(spark):
     assert found.columns == ["doc_id", "text", "source", "line", "n_lines_removed"]
     assert {r.doc_id: r.text for r in found.collect()} == expected
     assert remove_spread_lines(spark.createDataFrame([], SCHEMA), 7).collect() == []
+    clash = remove_spread_lines(spark.createDataFrame(rows, SCHEMA.replace("line string", "n_lines_removed string")).withColumn("_gone", F.lit("x")), 7)
+    assert clash.columns == ["doc_id", "text", "source", "_gone", "n_lines_removed"]
+    assert {r.doc_id: r.text for r in clash.where("_gone = 'x' and n_lines_removed >= 0").collect()} == expected
 
 
 def test_items_are_found_by_containment(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(400)]
-    items = {i: rng.choices(words, k=n) for i, n in enumerate([5, 6, 9, 15, 16, 31, 32, 60, 100, 3])}
+    items = {i: rng.choices(words, k=n) for i, n in enumerate([5, 6, 9, 15, 16, 31, 32, 60, 1, 3])}
     docs = {}
     for i in range(150):
         item = list(items[i % 10])
@@ -46,7 +49,12 @@ def test_items_are_found_by_containment(spark):
     def grams(x):
         return {tuple(x[i : i + 5]) for i in range(max(1, len(x) - 4))}
 
-    expected = {(d, i) for d, x in docs.items() for i, y in items.items() if len(grams(y) & grams(x)) / len(grams(y)) >= 0.8}
+    def contains(x, y):
+        if len(y) < 5:
+            return any(x[i : i + len(y)] == y for i in range(len(x)))
+        return len(grams(y) & grams(x)) / len(grams(y)) >= 0.8
+
+    expected = {(d, i) for d, x in docs.items() for i, y in items.items() if contains(x, y)}
     rows = [(d, ", ".join(x).upper() + ".") for d, x in docs.items()] + [(900, None), (901, ""), (902, "w1")]
     table = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()] + [(10, None), (11, "")], "item_id bigint, text string")
     found = find_items(spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("hash", F.lit(1)), table)
@@ -78,7 +86,7 @@ def test_schedule_stays_within_a_block_of_exact_weights():
 
 def test_mix_places_every_row_once_at_its_weight(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", "slot") for i in range(3000)] + [(3000, None, "x"), (3000, None, "x")]
-    mixed = mix(spark.createDataFrame(rows, "doc_id bigint, source string, _slot string"), {"big": 2, "s0": 1, "s1": 1}, 4, bucket_rows=100).collect()
+    mixed = mix(spark.createDataFrame(rows, "doc_id bigint, source string, mix_slot string"), {"big": 2, "s0": 1, "s1": 1}, 4, bucket_rows=100).collect()
     assert len(mixed) == len({r.mix_position for r in mixed}) == 3002
     slots = {}
     for r in mixed:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import shingle_hashes, stored
+from tidemark.llm.common import let, shingle_hashes, stored
 from tidemark.tables import load
 
 SHINGLE_WORDS = 5
@@ -27,6 +27,11 @@ def shingles(tokens: Column, k: int) -> Column:
     )
 
 
+def in_a_row(tokens: str) -> Column:
+    """Words as text with a blank around each, in which a run of words is found as text."""
+    return F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+
+
 def sketch_items(items: DataFrame, k: int, threshold: float) -> DataFrame:
     """MinHash sketches of the items as rows ``item_id``, ``size_class``, ``hash``.
 
@@ -50,19 +55,23 @@ def find_items(docs: DataFrame, items: DataFrame, k: int = SHINGLE_WORDS, thresh
     ``n_shingles`` of the item and ``containment``, the share of them that
     the document holds anywhere, where that is at least ``threshold``.  Null
     texts and texts without words are in no pair.  An item of fewer than
-    ``k`` words is one shingle and is found only in a text of the same words.
+    ``k`` words is one shingle, found wherever these words stand in a row.
     Rows that repeat an id count as one, with their greatest containment.
     """
     sketches = sketch_items(items, k, threshold).groupBy("hash").agg(F.collect_set("item_id").alias("item_ids"))
-    probes = docs.select("doc_id", F.explode(shingle_hashes(plain_words(F.col("text")), k)).alias("hash"))
+    size = F.size(plain_words(F.col("text")))
+    short = sorted(r["n"] for r in items.select(size.alias("n")).where(f"n between 1 and {k - 1}").distinct().collect())
+    runs = let(plain_words(F.col("text")), lambda tokens: F.flatten(F.array(*[shingle_hashes(tokens, n) for n in (k, *short)])))
+    probes = docs.select("doc_id", F.explode(runs).alias("hash"))
     found = probes.join(sketches, "hash").select("doc_id", F.explode("item_ids").alias("item_id")).distinct()
     candidates = stored(found, "candidates")
 
     texts = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = texts.select("doc_id", plain_words(F.col("text")).alias("tokens")).select("doc_id", shingles(F.col("tokens"), k).alias("held"))
-    wanted = items.select("item_id", plain_words(F.col("text")).alias("tokens")).select("item_id", shingles(F.col("tokens"), k).alias("sought"))
+    texts = texts.select("doc_id", plain_words(F.col("text")).alias("tokens")).select("doc_id", shingles(F.col("tokens"), k).alias("held"), in_a_row("tokens").alias("whole"))
+    wanted = items.select("item_id", plain_words(F.col("text")).alias("tokens"))
+    wanted = wanted.select("item_id", shingles(F.col("tokens"), k).alias("sought"), F.when(F.size("tokens") < k, in_a_row("tokens")).alias("short"))
     pairs = texts.join(candidates, "doc_id").join(wanted, "item_id")
-    share = F.size(F.array_intersect("sought", "held")) / F.size("sought")
+    share = F.when(F.col("short").isNull(), F.size(F.array_intersect("sought", "held")) / F.size("sought")).otherwise(F.contains("whole", "short").cast("double"))
     checked = pairs.select("doc_id", "item_id", F.size("sought").alias("n_shingles"), share.alias("containment")).where(F.col("containment") >= threshold)
     return checked.groupBy("doc_id", "item_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("containment").alias("containment"))
 

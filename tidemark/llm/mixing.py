@@ -64,7 +64,7 @@ def slot_table(sources: pa.Array, blocks: np.ndarray, owners: np.ndarray) -> pa.
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``mix_slot`` and ``mix_position`` to ``docs``, the place of each row in the mixed stream.
+    """Add ``mix_slot`` and ``mix_position`` to ``docs``, the place of each row in the mixed stream, in place of columns so named.
 
     ``docs`` has ``doc_id`` and ``source``.  Every row has one place; nothing
     is repeated or left out.  Weights are by source and need not add up to
@@ -74,7 +74,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     rows come in an order shuffled by id.  Null sources are one source named ''.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("_source", F.coalesce("source", F.lit("")))
+    # the rows travel as one column, so that theirs cannot clash with those here
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.coalesce("source", F.lit("")).alias("_source"))
     totals = rows.groupBy("_source").count().toArrow().sort_by("_source")
     sources, counts = totals["_source"].combine_chunks(), totals["count"].to_numpy()
     if weights:
@@ -95,7 +96,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
 
     placed = rows.withColumn("_part", F.floor(F.col("_block") / PART_BLOCKS)).join(F.broadcast(slots), ["_source", "_part"])
     slot = F.get("_slots", F.pmod("_block", F.lit(PART_BLOCKS)).cast("int"))
-    return placed.select(*docs.columns, slot.alias("mix_slot"), (slot * block_rows + F.pmod("_nth", F.lit(block_rows))).alias("mix_position"))
+    columns = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("mix_slot", "mix_position")]
+    return placed.select(*columns, slot.alias("mix_slot"), (slot * block_rows + F.pmod("_nth", F.lit(block_rows))).alias("mix_position"))
 
 
 def mixed_order(spark: SparkSession, folder: str) -> DataFrame:
