@@ -26,6 +26,12 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn("doc_id", key), "numbered")
 
 
+def chosen(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Numbered ``rows`` that are among the row numbers ``keys`` (``left_semi``) or are not (``left_anti``), with their ids as given."""
+    held = rows.select(F.struct("*").alias("doc")).join(keys.toDF("row"), F.col("doc.doc_id.row") == F.col("row"), how)
+    return held.select("doc.*").withColumn("doc_id", F.col("doc_id.id"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality network accepts; null and empty texts go."""
     net = learn_quality(docs, load(spark, folder, "labels"))
@@ -34,21 +40,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that many sites share."""
-    return remove_spread_lines(numbered(docs)).withColumn("doc_id", F.col("doc_id.id")).select(docs.columns)
+    return remove_spread_lines(numbered(docs), count_as=None).withColumn("doc_id", F.col("doc_id.id"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id; equal or missing ids alone make no duplicates."""
     rows = numbered(docs)
-    first = near_duplicates(rows).where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return rows.join(first, F.col("doc_id.row") == F.col("_row"), "left_semi").withColumn("doc_id", F.col("doc_id.id"))
+    first = near_duplicates(rows).where("doc_id.row = component_id.row").select("doc_id.row")
+    return chosen(rows, first, "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     rows = numbered(docs)
-    leaks = find_items(rows.select(F.col("doc_id.row").alias("doc_id"), "text"), load(spark, folder, "benchmark")).select(F.col("doc_id").alias("_row"))
-    return rows.join(leaks, F.col("doc_id.row") == F.col("_row"), "left_anti").withColumn("doc_id", F.col("doc_id.id"))
+    leaks = find_items(rows.select(F.col("doc_id.row").alias("doc_id"), "text"), load(spark, folder, "benchmark"))
+    return chosen(rows, leaks.select("doc_id"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
