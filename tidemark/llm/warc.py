@@ -9,6 +9,10 @@ from tidemark.session import new_work_dir
 from tidemark.tables import load
 
 
+#: What a revisit says of itself: its payload is that of another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def base32_sha1(payload: Column) -> Column:
     """SHA-1 in upper-case base32, as archive headers write it: 40 bits at a time, in base 32 digits."""
     digest = F.sha1(payload)
@@ -24,7 +28,7 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, min_payload: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, min_payload: int = 0, captured: Column | None = None) -> None:
     """Archive every row of ``pages`` (``page_id``, ``url``, ``html``) below ``path``.
 
     ``path/payloads`` holds the bytes of each distinct payload once, under
@@ -32,11 +36,13 @@ def write_archive(pages: DataFrame, path: str, min_payload: int = 0) -> None:
     record with that digest.  Of records with equal payloads the one with the
     largest ``page_id`` is a response and the others revisit it; payloads of
     fewer than ``min_payload`` bytes are never revisited.  A null page is an
-    empty payload, and repeated rows are repeated records.
+    empty payload, and repeated rows are repeated records.  ``captured`` is the
+    time of capture, by default the time of writing.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    heads = rows.select("page_id", "url", "digest", F.octet_length("payload").cast("bigint").alias("size"), base32_sha1(F.col("payload")).alias("sha1"))
+    time = F.date_format(F.current_timestamp() if captured is None else captured, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    rows = pages.select("page_id", "url", payload.alias("payload"), time.alias("time")).withColumn("digest", F.sha2("payload", 256))
+    heads = rows.select("page_id", "url", "digest", "time", F.octet_length("payload").cast("bigint").alias("size"), base32_sha1(F.col("payload")).alias("sha1"))
     keepers = heads.groupBy("digest").agg(F.max("page_id").alias("keeper"))
 
     revisit = (F.col("size") >= min_payload) & ~F.col("page_id").eqNullSafe(F.col("keeper"))
@@ -44,8 +50,9 @@ def write_archive(pages: DataFrame, path: str, min_payload: int = 0) -> None:
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _line("WARC-Record-ID", _record_id(F.col("page_id"))),
+        _line("WARC-Date", F.col("time")),
         F.when(F.col("url").isNull(), "").otherwise(_line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", ""))),
-        F.when(revisit, _line("WARC-Refers-To", _record_id(F.col("keeper")))).otherwise(""),
+        F.when(revisit, F.concat(_line("WARC-Refers-To", _record_id(F.col("keeper"))), _line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         _line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")),
         F.lit("\r\n"),
@@ -83,6 +90,15 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     return whole.select("page_id", F.concat("header", body, F.lit(b"\r\n\r\n")).alias("record"))
 
 
+def original_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every page as the response it was when captured, revisits too: ``page_id``, ``record`` with the page's own header and its full payload."""
+    whole = read_records(spark, path).join(read_payloads(spark, path), "digest")
+    header = F.regexp_replace(F.col("header").cast("string"), r"\r\nWARC-(?:Refers-To|Profile): [^\r]*", "")
+    header = F.regexp_replace(F.regexp_replace(header, r"^(WARC/1\.1\r\nWARC-Type: )revisit", "$1response"), r"(\r\nContent-Length: )[0-9]+\r\n\r\n$", "$1")
+    length = F.octet_length("payload").cast("string")
+    return whole.select("page_id", F.concat(F.concat(header, length, F.lit("\r\n\r\n")).cast("binary"), "payload", F.lit(b"\r\n\r\n")).alias("record"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archive back and report each record with the size and digest of its full payload."""
     path = new_work_dir(spark, "archive")
