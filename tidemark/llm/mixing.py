@@ -74,8 +74,9 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     rows come in an order shuffled by id.  Null sources are one source named ''.
     """
     spark = docs.sparkSession
-    # the rows travel as one column, so that theirs cannot clash with those here
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.coalesce("source", F.lit("")).alias("_source"))
+    # columns go by their places meanwhile, so that no name of theirs clashes with those here
+    places = {c: f"column{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.withColumnsRenamed(places).withColumn("_source", F.coalesce(places["source"], F.lit("")))
     totals = rows.groupBy("_source").count().toArrow().sort_by("_source")
     sources, counts = totals["_source"].combine_chunks(), totals["count"].to_numpy()
     if weights:
@@ -87,16 +88,16 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     slots = spark.createDataFrame(slot_table(sources, blocks, schedule(blocks, target)), "_source string, _part bigint, _slots array<bigint>")
 
     buckets = max(1, int(counts.sum()) // bucket_rows)
-    rows = rows.withColumn("_order", F.xxhash64("doc_id")).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
+    rows = rows.withColumn("_order", F.xxhash64(places["doc_id"])).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     sizes = rows.groupBy("_source", "_bucket").count()
     before = F.sum("count").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("count")
-    rank = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_order", places["doc_id"]))
     rows = rows.withColumn("_rank", rank).join(sizes.select("_source", "_bucket", before.alias("_before")), ["_source", "_bucket"])
     rows = rows.withColumn("_nth", F.col("_before") + F.col("_rank") - 1).withColumn("_block", F.floor(F.col("_nth") / block_rows))
 
     placed = rows.withColumn("_part", F.floor(F.col("_block") / PART_BLOCKS)).join(F.broadcast(slots), ["_source", "_part"])
     slot = F.get("_slots", F.pmod("_block", F.lit(PART_BLOCKS)).cast("int"))
-    columns = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("mix_slot", "mix_position")]
+    columns = [F.col(place).alias(c) for c, place in places.items() if c not in ("mix_slot", "mix_position")]
     return placed.select(*columns, slot.alias("mix_slot"), (slot * block_rows + F.pmod("_nth", F.lit(block_rows))).alias("mix_position"))
 
 
