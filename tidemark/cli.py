@@ -8,22 +8,38 @@
 ``land``    land a topic's changes as the hourly log that the other jobs read.
 ``tables``  keep the current, live and deleted account tables from the topic.
 
-The last two read a Kafka cluster (``--servers``) or Parquet files of topic
+These two read a Kafka cluster (``--servers``) or Parquet files of topic
 records (``--records``), also until stopped.
+
+``activity``, ``forget``, ``order-totals`` and ``orders-with-accounts`` follow a
+landed log until stopped: they publish hourly activity, keep a replica that
+forgets deleted accounts, keep order totals by account and currency, and keep
+orders and accounts at one source time.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from tidemark.jobs import orders as O
 from tidemark.plans import batch as B
 from tidemark.plans import catalog as C
 from tidemark.session import build_session
 from tidemark.sources.change_log import stream_log
 from tidemark.spec import STREAM_LOG_SCHEMA
+from tidemark.sources.registry import read_schemas
 from tidemark.streaming import replicate as R
 from tidemark.streaming import topics as S
-
+from tidemark.streaming.activity import publish_activity
+from tidemark.streaming.forget import replicate_and_forget
+
+#: Jobs over streams of landed changes: what they do and the function that starts them.
+LOG_JOBS = {
+    "activity": ("publish hourly activity of the accounts log", publish_activity),
+    "forget": ("keep a replica of accounts that forgets deleted ones", replicate_and_forget),
+    "order-totals": ("keep order totals by account and currency", O.keep_order_totals),
+    "orders-with-accounts": ("keep orders and accounts at one source time", O.keep_orders_and_accounts),
+}
 REPLICA_SCHEMAS = {
     "delete_insert": "id bigint, name string, email string",
     "strict_merge": "id bigint, name string, email string, last_updated timestamp",
@@ -78,7 +94,16 @@ def run_topic_job(args) -> None:
     spark = build_session(app=f"tidemark-{args.cmd}")
     records = S.stream_records(spark, args.records, args.servers, [args.topic])
     job = S.land_changes if args.cmd == "land" else S.maintain_account_tables
-    R.run_until_stopped(*job(records, args.out.rstrip("/"), args.checkpoint.rstrip("/"), args.topic, trigger=args.trigger))
+    more = {"schemas": read_schemas(spark, args.schemas)} if args.cmd == "land" and args.schemas else {}
+    R.run_until_stopped(*job(records, args.out.rstrip("/"), args.checkpoint.rstrip("/"), args.topic, trigger=args.trigger, **more))
+
+
+def run_log_job(args) -> None:
+    spark = build_session(app=f"tidemark-{args.cmd}")
+    logs = [args.log] + ([args.accounts_log] if args.cmd == "orders-with-accounts" else [])
+    streams = [stream_log(spark, log, spark.read.parquet(log).schema, args.max_files) for log in logs]
+    queries = LOG_JOBS[args.cmd][1](*streams, args.out.rstrip("/"), args.checkpoint.rstrip("/"), trigger=args.trigger, available_now=args.available_now)
+    R.run_until_stopped(*(queries if isinstance(queries, list) else [queries]))
 
 
 def main(argv=None) -> None:
@@ -113,7 +138,20 @@ def main(argv=None) -> None:
         t.add_argument("--out", required=True)
         t.add_argument("--checkpoint", required=True)
         t.add_argument("--trigger", default=trigger)
+        if name == "land":
+            t.add_argument("--schemas", help="table of registered schemas (schema_id, schema); values are then Avro with a schema-registry header")
         t.set_defaults(func=run_topic_job)
+    for name, (says, _) in LOG_JOBS.items():
+        j = sub.add_parser(name, help=f"{says} until stopped")
+        j.add_argument("--log", required=True)
+        if name == "orders-with-accounts":
+            j.add_argument("--accounts-log", required=True)
+        j.add_argument("--out", required=True)
+        j.add_argument("--checkpoint", required=True)
+        j.add_argument("--trigger", default="10 seconds")
+        j.add_argument("--max-files", type=int, default=10)
+        j.add_argument("--available-now", action="store_true", help="stop at the end of the log")
+        j.set_defaults(func=run_log_job)
     args = p.parse_args(argv)
     args.func(args)
 
