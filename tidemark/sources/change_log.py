@@ -75,5 +75,8 @@ def read_log_after(spark: SparkSession, path: str, mark: int, index: CommitStore
     log = read_log(spark, path)
     index_files(log, index)
     files = [r["file"] for r in index.read_upto().where(F.col("high") > mark).select("file").collect()] if index.latest() is not None else []
-    picked = spark.read.schema(log.schema).option("basePath", path).parquet(*map(unquote, files)) if files else log.where(F.lit(False))
-    return picked.where(F.col("ts_ms") > mark)
+    if not files:
+        log = log.where(F.lit(False))
+    elif len(files) < len(log.inputFiles()):
+        log = spark.read.schema(log.schema).option("basePath", path).parquet(*map(unquote, files))
+    return log.where(F.col("ts_ms") > mark)
