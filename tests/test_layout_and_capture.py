@@ -99,3 +99,11 @@ def test_capture_and_land_keeps_every_event(spark, small):
     assert back.where("year = '2026' and length(month) = 2 and length(hour) = 2").count() == n_events
     first_change = back.where("op <> 'r'").agg(F.min("ts_ms")).first()[0]
     assert back.where("op = 'r'").agg(F.max("ts_ms")).first()[0] < first_change
+
+
+def test_rolled_files_hold_the_records_unchanged(spark, small, tmp_path):
+    records = spark.read.parquet(f"{small}/topic_records.parquet").where("value IS NOT NULL").limit(200).select(*LD.RECORD_COLUMNS).persist()
+    assert LD.land_rolled_files(records, str(tmp_path / "out"), max_records=7).count() > 1
+    written = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "out"))
+    assert written.schema.simpleString() == records.schema.simpleString()
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, records.collect()))
