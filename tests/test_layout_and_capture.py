@@ -107,3 +107,11 @@ def test_rolled_files_hold_the_records_unchanged(spark, small, tmp_path):
     written = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "out"))
     assert written.schema.simpleString() == records.schema.simpleString()
     assert sorted(map(repr, written.collect())) == sorted(map(repr, records.collect()))
+
+
+def test_a_large_hour_is_landed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LD, "TASK_ROWS", 100)
+    rows = spark.range(1000).select("id", F.timestamp_seconds(F.col("id")).alias("timestamp"))
+    LD.land_hourly(rows, str(tmp_path / "l"), spread=2)
+    files = [pq.read_metadata(p).num_rows for p in (tmp_path / "l").rglob("*.parquet")]
+    assert sum(files) == 1000 and max(files) < 300
