@@ -44,7 +44,9 @@ def test_deleted_accounts_are_forgotten_on_time(spark, tmp_path, few_tasks):
     for rows in RUNS:
         spark.createDataFrame(rows, CHANGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         stream = spark.readStream.schema(CHANGE_LOG_SCHEMA).parquet(path)
-        replicate_and_forget(stream, str(tmp_path / "replica"), str(tmp_path / "ck"), keep_ms=1000, available_now=True, compact_every=3).awaitTermination()
+        query = replicate_and_forget(stream, str(tmp_path / "replica"), str(tmp_path / "ck"), keep_ms=1000, available_now=True, compact_every=3)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]  # the replica is all that is remembered
         seen.append(sorted((r["id"], r["name"], r["deleted"]) for r in read_remembered(spark, str(tmp_path / "replica")).collect()))
     one, two, three, four = (1, "n2", True), (2, "n3", True), (3, "n5", False), (4, "n7", True)
     assert seen == [[one, two, three, four], [one, two, three, four], [(2, "n13", False), three, four], [(2, "n13", False), three]]

@@ -3,100 +3,65 @@
 To keep late changes from reviving a deleted key, its delete is remembered.
 Here that ends when the topic's clock is more than ``keep`` past the delete;
 changes that old when they land are ignored, so none can revive it later.
+
+What is remembered is the stored replica itself.  A micro-batch looks up the
+keys it changes and the deletes that have become due since the last one, in
+joins, so its cost follows the changes and no state is kept beside the table.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from typing import Any
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import envelope as E
 from tidemark.operators.latest import latest_per_key
+from tidemark.operators.sizing import broadcast_if_small
 from tidemark.sinks.commits import PRESENT, CommitStore, compact_after, first_stream_commit, read_keyed, stream_commit
 from tidemark.spec import ACCOUNTS, TableSpec
-from tidemark.streaming.current_state import keep_state_on_disk
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no install of this package
+from tidemark.streaming.replicate import upsert_delta
 
 WEEK_MS = 7 * 86_400_000
 
 
-class NewestUntilForgotten(StatefulProcessor):
-    """Keeps a key's newest change; a delete has a timer, after which nothing of the key is left."""
-
-    def __init__(self, columns: list[str], state: T.StructType, keep_ms: int):
-        self.columns, self.state, self.keep_ms = columns, state, keep_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.newest = handle.getValueState("newest", self.state)
-
-    def due(self, change: tuple) -> int:
-        """First moment that is more than the time to keep after a change."""
-        return change[self.columns.index("last_ts")] + self.keep_ms + 1
-
-    def row(self, change: tuple, present: bool) -> Row:
-        return Row(*self.columns, PRESENT)(*change, present)
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any = None) -> Iterator[Row]:
-        version = lambda change: (change[self.columns.index("last_ts")], change[self.columns.index("last_seq")])
-        stored = tuple(self.newest.get()) if self.newest.exists() else None
-        newest = max((tuple(r[c] for c in self.columns) for r in rows), key=version)
-        if stored is None or version(newest) > version(stored):
-            deleted = self.columns.index("deleted")
-            if stored is not None and stored[deleted]:
-                self.handle.deleteTimer(self.due(stored))
-            if newest[deleted]:
-                self.handle.registerTimer(self.due(newest))
-            self.newest.update(newest)
-            yield self.row(newest, True)
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
-        if self.newest.exists():
-            change = tuple(self.newest.get())
-            self.newest.clear()
-            yield self.row(change, False)
-
-    def close(self) -> None:
-        pass
-
-
 def replicate_and_forget(
     envelopes: DataFrame, root: str, checkpoint: str, spec: TableSpec = ACCOUNTS, keep_ms: int = WEEK_MS,
     trigger: str = "10 seconds", available_now: bool = False, compact_every: int | None = 360,
 ) -> StreamingQuery:
     """Keep a replica of a log with ``record_ts`` and forget deleted keys; read it with :func:`read_remembered`.
 
-    The topic's clock is the greatest ``record_ts`` of any row.  Timers and
-    state are part of the checkpoint, so a restart forgets on time.
+    The topic's clock is the greatest ``record_ts`` of any row.  It is stored
+    with the checkpoint, so a restart forgets on time.
     """
-    spark = envelopes.sparkSession
-    keep_state_on_disk(spark)
-    first = first_stream_commit(spark, checkpoint, root)
-    rows = E.flatten(envelopes, spec, keep=("record_ts",)).withWatermark("record_ts", "0 seconds")
-    counts = E.key_present(spec) & F.col("op").isin("r", "c", "u", "d") & (F.unix_millis("record_ts") - F.col("ts_ms") <= keep_ms)
-    # naming the record time keeps Spark from filtering before the clock has seen the row; later the column
-    # is left out, as rows behind the clock are not to be dropped
-    changes = rows.where(F.when(F.col("record_ts").isNotNull(), counts)).select(
-        *spec.columns, F.col("ts_ms").alias("last_ts"), F.col("seq").alias("last_seq"), (F.col("op") == "d").alias("deleted")
-    )
-    processor = NewestUntilForgotten(changes.columns, changes.schema, keep_ms)
-    updates = changes.groupBy(*spec.key).transformWithState(processor, T.StructType([*changes.schema, T.StructField(PRESENT, T.BooleanType())]), "Update", "EventTime")
+    first = first_stream_commit(envelopes.sparkSession, checkpoint, root)
+    keys = list(spec.key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store = CommitStore(batch.sparkSession, root)
-        order = ("last_ts", "last_seq", "_gone")  # a key may change and be forgotten in one micro-batch
-        store.write(latest_per_key(batch.withColumn("_gone", ~F.col(PRESENT)), spec, order=order).drop("_gone"), stream_commit(first, batch_id))
+        spark, n = batch.sparkSession, stream_commit(first, batch_id)
+        store, clock = CommitStore(spark, root), CommitStore(spark, f"{checkpoint}/clock")
+        earlier = [c for c in clock.commits() if c < n]
+        before = clock.read_commit(earlier[-1]).first()["now"] if earlier else None
+        now = max((t for t in (before, batch.agg(F.max(F.unix_millis("record_ts"))).first()[0]) if t is not None), default=None)
+        counts = F.col("op").isin("r", "c", "u", "d") & (F.unix_millis("record_ts") - F.col("ts_ms") <= keep_ms)
+        changes = upsert_delta(batch.where(counts), spec).persist()
+        is_due = F.col("deleted") & F.coalesce(F.col("last_ts") + keep_ms < F.lit(now), F.lit(False))
+        try:
+            newest = changes.withColumn("_stored", F.lit(False))
+            if any(c < n for c in store.commits()):
+                # deletes due before the last micro-batch are forgotten already
+                due = store.read_upto(n - 1).where(F.col(PRESENT) & is_due)
+                due = due if before is None else due.where(F.col("last_ts") + keep_ms >= before)
+                looked_up = broadcast_if_small(changes.select(*keys).unionByName(due.select(*keys)).distinct())
+                stored = read_keyed(store, n - 1, spec, only_keys=looked_up).withColumn("_stored", F.lit(True))
+                newest = latest_per_key(newest.unionByName(stored), spec, order=("last_ts", "last_seq", "_stored"))
+            store.write(newest.withColumn(PRESENT, ~is_due).where(~F.col("_stored") | ~F.col(PRESENT)).drop("_stored"), n)
+        finally:
+            changes.unpersist()
+        clock.write(spark.range(1).select(F.lit(now).cast("bigint").alias("now")), n, snapshot=True)
         compact_after(store, compact_every, spec, "keyed")
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = envelopes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
 
