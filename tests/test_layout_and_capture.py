@@ -101,8 +101,11 @@ def test_capture_and_land_keeps_every_event(spark, small):
     assert back.where("op = 'r'").agg(F.max("ts_ms")).first()[0] < first_change
 
 
-def test_rolled_files_hold_the_records_unchanged(spark, small, tmp_path):
-    records = spark.read.parquet(f"{small}/topic_records.parquet").where("value IS NOT NULL").limit(200).select(*LD.RECORD_COLUMNS).persist()
+def test_rolled_files_hold_the_records_unchanged(spark, tmp_path):
+    records = spark.range(200).selectExpr(
+        "cast(cast(id as string) as binary) as key", "cast('made up' as binary) as value", "concat('t', id % 2) as topic", "cast(id % 3 as int) as partition",
+        "id as offset", "timestamp_millis(1000 * id + 7) as timestamp", "0 as timestampType",
+    )
     assert LD.land_rolled_files(records, str(tmp_path / "out"), max_records=7).count() > 1
     written = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "out"))
     assert written.schema.simpleString() == records.schema.simpleString()
