@@ -165,3 +165,14 @@ def test_compaction_keeps_results_and_later_runs(spark, small):
         for store in (plain, compacted):
             B.replicate_batch(spark, log, store, policy=policy)
         assert spark_rows(B.read_replica(compacted, policy, include_deleted=True)) == spark_rows(B.read_replica(plain, policy, include_deleted=True))
+
+
+def test_a_scheduled_run_opens_only_its_own_day(spark, tmp_path, monkeypatch):
+    from tidemark.jobs import replication
+
+    days = spark.range(30).selectExpr("id as seq", "2026 as year", "3 as month", "cast(id % 3 + 1 as int) as day")
+    days.write.parquet(str(tmp_path / "change_events.parquet"))
+    opened = []
+    monkeypatch.setattr(replication.B, "replicate_batch", lambda spark, log, *args, **options: opened.extend(r[0] for r in log.select(F.input_file_name()).distinct().collect()))
+    assert [r["rows_read"] for r in replication.scheduled_run_history(spark, str(tmp_path)).collect()] == [10, 10, 10]
+    assert len(opened) >= 3 and len(opened) == len(set(opened))
