@@ -57,15 +57,15 @@ def maintain_totals(
         group = F.struct(*[c.alias(name) for name, c in by.items()]).alias("group")
         latest = upsert_delta(E.only_ops(batch, ("r", "c", "u", "d")), spec)
         latest = latest.select(*keys, group, *[c.alias(name) for name, c in sums.items()], "last_ts", "last_seq", "deleted").persist()
-        old = None
+        changed, old = latest, None
         try:
-            changed = latest
             if started:
+                # one look at the stored rows gives both the version to beat and what is taken back
                 stored = read_versioned(rows, n - 1, spec, include_deleted=True, only_keys=broadcast_if_small(latest.select(*keys)))
-                versions = stored.select(*keys, F.struct("last_ts", "last_seq").alias("_stored"))
-                newer = F.coalesce(F.struct("last_ts", "last_seq") > F.col("_stored"), F.lit(True))
-                changed = latest.join(versions, keys, "left").where(newer).drop("_stored").persist()
-                old = stored.join(broadcast_if_small(changed.select(*keys)), keys, "left_semi")
+                stored = stored.select(*keys, F.struct("group", *sums, "last_ts", "last_seq", "deleted").alias("_stored"))
+                newer = F.col("_stored").isNull() | (F.struct("last_ts", "last_seq") > F.struct("_stored.last_ts", "_stored.last_seq"))
+                changed = latest.join(stored, keys, "left").where(newer).persist()
+                old = changed.where("_stored is not null").select("_stored.*")
             delta = retractions(old, changed, list(sums))
             if started:
                 delta = delta.persist()
@@ -73,7 +73,7 @@ def maintain_totals(
                 after = before.unionByName(delta).groupBy("group").agg(*[F.sum(c).cast(delta.schema[c].dataType).alias(c) for c in ("rows", *sums)])
             else:
                 after = delta
-            rows.write(changed, n)
+            rows.write(changed.drop("_stored"), n)
             totals.write(after.withColumn(PRESENT, F.col("rows") > 0), n)
         finally:
             for df in (latest, *([changed, delta] if started else [])):
