@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from tidemark.jobs import catalog, replication, reports
+from tidemark.operators.sizing import keep_sized
 from tidemark.plans import batch as B
 from tidemark.session import new_work_dir
 from tidemark.sinks.commits import CommitStore, compact, read_versioned
+from tidemark.spec import CHANGE_LOG_SCHEMA
 from tidemark.tables import load
 
 
@@ -176,3 +180,35 @@ def test_a_scheduled_run_opens_only_its_own_day(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replication.B, "replicate_batch", lambda spark, log, *args, **options: opened.extend(r[0] for r in log.select(F.input_file_name()).distinct().collect()))
     assert [r["rows_read"] for r in replication.scheduled_run_history(spark, str(tmp_path)).collect()] == [10, 10, 10]
     assert len(opened) >= 3 and len(opened) == len(set(opened))
+
+
+def _changes(spark, rows):
+    """Account changes made up for the test, as (seq, account, op, change time, landing day)."""
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(seq, None, (account, "n", None), op, ts, at, 2026, 3, day, 0) for seq, account, op, ts, day in rows], CHANGE_LOG_SCHEMA)
+
+
+def test_scheduled_runs_read_on_from_a_snapshot(spark, tmp_path):
+    rows = [(day, day, "c", 100 + day, day) for day in range(1, 8)] + [(8, 1, "d", 107, 7), (9, 2, "d", 50, 7)]
+    _changes(spark, rows).write.parquet(str(tmp_path / "change_events.parquet"))
+    history = replication.scheduled_run_history(spark, str(tmp_path)).orderBy("run_no").collect()
+    assert [(r["rows_before"], r["rows_after"], r["watermark"]) for r in history] == [(n - 1, n, 100 + n) for n in range(1, 7)] + [(6, 6, 107)]
+    opened = {f.split("commit=")[1].split("/")[0] for f in spark.table("cdc.scheduled_accounts").inputFiles()}
+    assert opened == {"6", "7", "8"}  # five runs, their snapshot, two runs
+
+
+def test_late_changes_meet_their_stored_versions(spark):
+    store = B.ReplicaStore(spark, new_work_dir(spark, "late"))
+    store.seed(spark.createDataFrame([(1, "n", None, 10, 1, False), (2, "n", None, 5, 2, False), (3, "n", None, None, None, False)], "id bigint, name string, email string, last_ts bigint, last_seq bigint, deleted boolean"),
+               spark.createDataFrame([], "table_name string, last_ts bigint, updated_at timestamp"))
+    B.replicate_batch(spark, _changes(spark, [(3, 1, "d", 9, 1), (4, 2, "u", 7, 1), (5, 3, "u", 1, 1), (6, 4, "c", 11, 1), (0, 1, "u", 10, 1)]), store, policy="upsert", lookback_ms=None)
+    assert sorted(r["id"] for r in store.replica.read_commit(1).collect()) == [2, 3, 4]
+    assert {r["id"]: r["last_ts"] for r in B.read_replica(store, "upsert").collect()} == {1: 10, 2: 7, 3: 1, 4: 11}
+
+
+def test_kept_results_have_partitions_for_their_size(spark):
+    few = keep_sized(spark.range(100).groupBy(F.col("id") % 50).count())
+    try:
+        assert few.count() == 50 and few.rdd.getNumPartitions() == 1
+    finally:
+        few.unpersist()

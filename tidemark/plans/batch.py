@@ -22,7 +22,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from tidemark.operators import apply as A
 from tidemark.operators import envelope as E
 from tidemark.operators import latest as L
 from tidemark.operators import watermark as WM
-from tidemark.operators.sizing import broadcast_if_small, local_if_small
+from tidemark.operators.sizing import broadcast_if_small, keep_sized, local_if_small
 from tidemark.plans.catalog import table_location
 from tidemark.sinks.commits import CommitStore, as_keyed_rows, keyed_delta, read_keyed, read_versioned, same_path
 from tidemark.sources.change_log import read_log_after
@@ -88,6 +87,7 @@ class ReplicaStore:
             state = read_versioned(self.replica, n, include_deleted=True)
         self.replica.write(state, n + 1, snapshot=True)
         self.progress.write(self.progress_at(n), n + 1, snapshot=True)
+        self.sync_catalog()
         return n + 1
 
     def register(self, database: str, table: str) -> None:
@@ -169,7 +169,7 @@ def replicate_batch(
         raise ValueError(f"unknown policy {policy!r}")
     # the run's winners feed the mark, the key check and the write: compute them once
     # (the rows read and written are counted on the way, by the jobs that run anyway)
-    winners = L.latest_per_key(inc, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = keep_sized(L.latest_per_key(inc, spec))
     try:
         got = winners.agg(F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("keys")).first()
         if got["keys"] == 0:
@@ -181,7 +181,10 @@ def replicate_batch(
             after = A.delete_insert(current, winners, spec)
             delta = keyed_delta(after, touched, spec, emptied=emptied)
         else:
-            stored = read_versioned(store.replica, n, spec, include_deleted=True, only_keys=broadcast_if_small(winners.select(*spec.key)))
+            # changes made after all that is stored are newer without a look at it
+            newest = store.replica.read_upto(n).agg(F.max("last_ts")).first()[0]
+            late = winners.where(F.col("ts_ms").isNull() | (F.col("ts_ms") <= F.lit(newest).cast("bigint")))
+            stored = read_versioned(store.replica, n, spec, include_deleted=True, only_keys=broadcast_if_small(late.select(*spec.key)))
             stored = stored.select(*spec.key, F.struct("last_ts", "last_seq").alias("_stored"))
             newer = F.coalesce(F.struct("ts_ms", "seq") > F.col("_stored"), F.lit(True))
             delta = winners.join(stored, list(spec.key), "left").where(newer).select(
